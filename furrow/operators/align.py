@@ -46,19 +46,28 @@ def _feed_aggregates(feeds: list[str], label_feed: str, with_keys: bool) -> list
 
 
 def feed_grid(readings: DataFrame, feeds: list[str], label_feed: str | None = None,
-              size_ms: int = WINDOW_MS, with_keys: bool = False) -> DataFrame:
+              size_ms: int = WINDOW_MS, with_keys: bool = False,
+              event_time: str | None = None) -> DataFrame:
     """Per (code, window) with a reading of ``feeds``: each feed's mean and presence.
 
     Columns: code, window_start_ms, ``_mean_<i>`` per feed position,
     ``_mask`` (bit i set when feed i reported), ts_ms (greatest over the feeds),
     ``_rows``, ``_label`` (last reading of ``label_feed``) and, with
     ``with_keys``, ``_last_<i>`` per other feed.
+
+    With ``event_time`` (a watermarked timestamp column of a stream), the
+    window is Spark's ``window()`` on it, so the state store can close and
+    evict windows as the watermark passes them.
     """
     label_feed = label_feed or feeds[0]
-    scoped = readings.where(F.col("source").isin(list(feeds))) \
-        .withColumn("window_start_ms", floor_to("ts_ms", size_ms))
-    return scoped.groupBy("code", "window_start_ms").agg(
-        *_feed_aggregates(list(feeds), label_feed, with_keys))
+    scoped = readings.where(F.col("source").isin(list(feeds)))
+    aggs = _feed_aggregates(list(feeds), label_feed, with_keys)
+    if event_time is not None:
+        grid = scoped.groupBy("code", F.window(event_time, f"{size_ms} milliseconds")).agg(*aggs)
+        return grid.withColumn("window_start_ms", F.unix_millis(F.col("window.start"))) \
+            .drop("window")
+    scoped = scoped.withColumn("window_start_ms", floor_to("ts_ms", size_ms))
+    return scoped.groupBy("code", "window_start_ms").agg(*aggs)
 
 
 def _complete_mask(feeds: list[str]) -> int:
@@ -75,7 +84,7 @@ def _data_pairs(feeds: list[str], label_feed: str) -> Column:
 
 def align(readings: DataFrame, feeds: list[str], label_feed: str | None = None,
           size_ms: int = WINDOW_MS, complete_only: bool = True,
-          with_data: bool = False) -> DataFrame:
+          with_data: bool = False, event_time: str | None = None) -> DataFrame:
     """One row per unit and window with every feed's mean side by side.
 
     ``complete_only`` keeps the windows in which all ``feeds`` reported (the
@@ -85,7 +94,8 @@ def align(readings: DataFrame, feeds: list[str], label_feed: str | None = None,
     ``with_data`` adds the nested ``data`` array of (key, mean) pairs.
     """
     label_feed = label_feed or feeds[0]
-    grid = feed_grid(readings, feeds, label_feed, size_ms, with_keys=with_data)
+    grid = feed_grid(readings, feeds, label_feed, size_ms, with_keys=with_data,
+                     event_time=event_time)
     if complete_only:
         grid = grid.where(F.col("_mask") == _complete_mask(feeds))
     cols = [

@@ -34,18 +34,25 @@ def _window_bounds(size_ms: int) -> list[Column]:
             ms_to_timestamp(F.col("window_start_ms") + size_ms).alias("window_end")]
 
 
-def window_average(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+def window_average(readings: DataFrame, size_ms: int = WINDOW_MS,
+                   event_time: str | None = None) -> DataFrame:
     """Mean value per (source, code, window), with the last reading's labels.
 
     Every row counts; nulls are skipped and a NaN makes the mean NaN. The feed
     is ``source``, never the payload key, so mixed keys average together.
     Partial aggregation runs before the shuffle on (source, code, window).
+    On a stream, pass the watermarked ``event_time`` column: windows are then
+    Spark's ``window()`` and each is emitted once the watermark closes it.
     """
-    grouped = with_window(readings, size_ms).groupBy("source", "code", "window_start_ms").agg(
-        F.avg("value").alias("value"),
-        F.count("value").alias("value_count"),
-        last_by_time().alias("_last"),
-    )
+    aggs = [F.avg("value").alias("value"), F.count("value").alias("value_count"),
+            last_by_time().alias("_last")]
+    if event_time is not None:
+        grouped = readings.groupBy(
+            "source", "code", F.window(event_time, f"{size_ms} milliseconds")).agg(*aggs) \
+            .withColumn("window_start_ms", F.unix_millis(F.col("window.start"))).drop("window")
+    else:
+        grouped = with_window(readings, size_ms).groupBy(
+            "source", "code", "window_start_ms").agg(*aggs)
     return grouped.select(
         "source", "code", *_window_bounds(size_ms),
         F.col("_last.key").alias("key"),
