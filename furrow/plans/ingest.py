@@ -9,6 +9,7 @@ from furrow.functions.time import WINDOW_MS, window_columns
 from furrow.operators import decode, lines as line_ops
 from furrow.operators.averages import window_average
 from furrow.plans import inputs
+from furrow.plans.windows import WINDOW_AVERAGE_SQL
 from furrow.session import new_run_dir
 from furrow.sources.tables import read_table
 
@@ -72,6 +73,13 @@ SELECT path, line_no, line, count(*) AS copies, min(modified_at) AS first_modifi
 FROM feed_lines GROUP BY path, line_no, line HAVING count(*) >= 2"""
 
 
+def _over_decoded(sql: str) -> str:
+    """``sql`` (which reads ``readings``) evaluated over the decoded feed lines."""
+    body = sql.strip()
+    assert body.startswith("WITH ")
+    return "WITH readings AS (" + DECODE_READINGS_SQL + "\n), " + body[len("WITH "):]
+
+
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid line of a known feed directory as one typed reading, tagged with its feed."""
     catalog = inputs.catalog(spark, data_dir)
@@ -144,6 +152,10 @@ def malformed_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Window averages per feed directory, unit and window over the valid raw lines.
+FEED_WINDOW_SUMMARY_SQL = _over_decoded(WINDOW_AVERAGE_SQL)
+
+
 def feed_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job's first stage on raw lines: one average per feed directory, unit and window."""
     return window_average(decode_readings(spark, data_dir))
