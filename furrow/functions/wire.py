@@ -43,47 +43,64 @@ def _type_of(v: Column, path: str) -> Column:
     return F.schema_of_variant(_at(v, path))
 
 
-def _scalar_text(v: Column, path: str) -> Column:
-    """Text of a JSON string or number at ``path``; null for anything else."""
-    kind = _type_of(v, path)
-    ok = (kind == "STRING") | kind.rlike(_NUMBER_TYPES)
-    return F.when(ok, F.variant_get(v, path, "string"))
-
-
 def parse(line: Column | str) -> Column:
     """Parse a line into a VARIANT; null when it is not JSON."""
     c = F.col(line) if isinstance(line, str) else line
     return F.try_parse_json(c)
 
 
-def decoded_fields(v: Column) -> dict[str, Column]:
-    """Typed fields of a parsed line, and the reason it is invalid (null if valid).
+def raw_fields(v: Column) -> Column:
+    """The JSON type and text of each field the decoder looks at, as one struct.
+
+    Each field is looked up once; ``decoded_fields`` turns these into typed
+    values and a reason.
+    """
+    def kind_and_text(path: str, name: str) -> list[Column]:
+        return [_type_of(v, path).alias(f"{name}_kind"),
+                F.variant_get(v, path, "string").alias(f"{name}_text")]
+
+    return F.struct(
+        v.isNotNull().alias("parsed"),
+        *kind_and_text("$.id", "id"),
+        *kind_and_text("$.desc", "desc"),
+        *kind_and_text("$.timestamp", "ts"),
+        _type_of(v, "$.data").alias("data_kind"),
+        _at(v, "$.data[0]").isNotNull().alias("has_first"),
+        *kind_and_text("$.data[0].key", "key"),
+        *kind_and_text("$.data[0].value", "value"),
+    )
+
+
+def _scalar(raw: Column, name: str) -> Column:
+    kind = raw[f"{name}_kind"]
+    return F.when((kind == "STRING") | kind.rlike(_NUMBER_TYPES), raw[f"{name}_text"])
+
+
+def decoded_fields(raw: Column) -> dict[str, Column]:
+    """Typed fields of a line from its ``raw_fields``, and the reason it is invalid.
 
     Rules: the line parses as JSON; ``id`` and ``timestamp`` are strings or
     numbers; the timestamp's trimmed text is a whole number of epoch
     milliseconds within years 1 to 9999; ``data`` is a non-empty array whose
     first element has a key and a value, the value's trimmed text parsing as a
-    double (NaN and Infinity included). Only the first measurement is kept.
+    double (NaN and Infinity included). Only the first measurement is kept;
+    ``reason`` is null for a valid line, else the first failing check.
     """
-    code = _scalar_text(v, "$.id")
-    ts_text = _trim_ws(_scalar_text(v, "$.timestamp"))
+    code = _scalar(raw, "id")
+    ts_text = _trim_ws(_scalar(raw, "ts"))
     ts_ms = F.when(ts_text.rlike(r"^[+-]?[0-9]+$"), ts_text.try_cast("bigint"))
     ts_ok = ts_ms.isNotNull() & ts_ms.between(MIN_TS_MS, MAX_TS_MS)
-    data_kind = _type_of(v, "$.data")
-    data_ok = data_kind.startswith("ARRAY") & _at(v, "$.data[0]").isNotNull()
-    key = _scalar_text(v, "$.data[0].key")
-    value = _trim_ws(_scalar_text(v, "$.data[0].value")).try_cast("double")
-    desc_kind = _type_of(v, "$.desc")
-    description = F.when((desc_kind == "STRING") | desc_kind.rlike(_NUMBER_TYPES),
-                         F.variant_get(v, "$.desc", "string"))
-    reason = (F.when(v.isNull(), F.lit(NOT_JSON))
+    data_ok = raw["data_kind"].startswith("ARRAY") & raw["has_first"]
+    key = _scalar(raw, "key")
+    value = _trim_ws(_scalar(raw, "value")).try_cast("double")
+    reason = (F.when(~raw["parsed"], F.lit(NOT_JSON))
               .when(code.isNull(), F.lit(NO_ID))
               .when(~ts_ok, F.lit(BAD_TIMESTAMP))
               .when(~data_ok, F.lit(NO_DATA))
               .when(key.isNull() | value.isNull(), F.lit(BAD_VALUE)))
     return {
         "code": code,
-        "description": description,
+        "description": _scalar(raw, "desc"),
         "key": key,
         "value": value,
         "ts_ms": ts_ms,

@@ -40,11 +40,26 @@ def tag_feed(lines: DataFrame, catalog: FeedCatalog,
     return tagged.where(F.col("source").isNotNull())
 
 
+def evaluate_once(df: DataFrame, column: Column, name: str) -> DataFrame:
+    """Add ``column`` as ``name``, computed exactly once per row.
+
+    The value is produced by a generator (exploding a one-element array), so
+    the optimizer cannot copy the expression into filters pushed below it: a
+    JSON parse stays one parse per line however many conditions read it.
+    """
+    return df.select("*", F.explode(F.array(column)).alias(name))
+
+
+def _decode(df: DataFrame, line: str) -> DataFrame:
+    parsed = evaluate_once(df, wire.parse(line), "_json")
+    return evaluate_once(parsed, wire.raw_fields(F.col("_json")), "_raw")
+
+
 def classify(lines: DataFrame, catalog: FeedCatalog,
              feeds: list[str] | None = None) -> DataFrame:
     """Lines of known feeds with their decoded fields and ``reason`` (null if valid)."""
-    tagged = tag_feed(lines, catalog, feeds).withColumn("_json", wire.parse("line"))
-    fields = wire.decoded_fields(F.col("_json"))
+    tagged = _decode(tag_feed(lines, catalog, feeds), "line")
+    fields = wire.decoded_fields(F.col("_raw"))
     return tagged.select(
         "path", "line_no", "modified_at", "line", "source", "_json",
         *[c.alias(name) for name, c in fields.items()],
@@ -57,8 +72,8 @@ def decode_records(records: DataFrame, line: str = "line") -> DataFrame:
     Adds code, description, key, value, ts_ms and reason; the caller keeps
     whatever identifies the record (its feed included).
     """
-    parsed = records.withColumn("_json", wire.parse(line))
-    fields = wire.decoded_fields(F.col("_json"))
+    parsed = _decode(records, line)
+    fields = wire.decoded_fields(F.col("_raw"))
     return parsed.select(*records.columns, *[c.alias(f"decoded_{n}") for n, c in fields.items()])
 
 
