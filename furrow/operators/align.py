@@ -47,7 +47,7 @@ def _feed_aggregates(feeds: list[str], label_feed: str, with_keys: bool) -> list
 
 def feed_grid(readings: DataFrame, feeds: list[str], label_feed: str | None = None,
               size_ms: int = WINDOW_MS, with_keys: bool = False,
-              event_time: str | None = None) -> DataFrame:
+              event_time: str | None = None, keep_other_rows: bool = False) -> DataFrame:
     """Per (code, window) with a reading of ``feeds``: each feed's mean and presence.
 
     Columns: code, window_start_ms, ``_mean_<i>`` per feed position,
@@ -57,10 +57,12 @@ def feed_grid(readings: DataFrame, feeds: list[str], label_feed: str | None = No
 
     With ``event_time`` (a watermarked timestamp column of a stream), the
     window is Spark's ``window()`` on it, so the state store can close and
-    evict windows as the watermark passes them.
+    evict windows as the watermark passes them. ``keep_other_rows`` lets rows
+    of other sources (such as clock heartbeats) reach the aggregate so they
+    move the watermark; they never complete a window.
     """
     label_feed = label_feed or feeds[0]
-    scoped = readings.where(F.col("source").isin(list(feeds)))
+    scoped = readings if keep_other_rows else readings.where(F.col("source").isin(list(feeds)))
     aggs = _feed_aggregates(list(feeds), label_feed, with_keys)
     if event_time is not None:
         grid = scoped.groupBy("code", F.window(event_time, f"{size_ms} milliseconds")).agg(*aggs)
@@ -84,7 +86,8 @@ def _data_pairs(feeds: list[str], label_feed: str) -> Column:
 
 def align(readings: DataFrame, feeds: list[str], label_feed: str | None = None,
           size_ms: int = WINDOW_MS, complete_only: bool = True,
-          with_data: bool = False, event_time: str | None = None) -> DataFrame:
+          with_data: bool = False, event_time: str | None = None,
+          keep_other_rows: bool = False) -> DataFrame:
     """One row per unit and window with every feed's mean side by side.
 
     ``complete_only`` keeps the windows in which all ``feeds`` reported (the
@@ -95,7 +98,7 @@ def align(readings: DataFrame, feeds: list[str], label_feed: str | None = None,
     """
     label_feed = label_feed or feeds[0]
     grid = feed_grid(readings, feeds, label_feed, size_ms, with_keys=with_data,
-                     event_time=event_time)
+                     event_time=event_time, keep_other_rows=keep_other_rows)
     if complete_only:
         grid = grid.where(F.col("_mask") == _complete_mask(feeds))
     cols = [
