@@ -129,7 +129,8 @@ def number_text(value: Column) -> Column:
     shortest round-trip form Spark prints (``87.5``, ``1.0E-4``, ``NaN``).
     """
     plain = value.cast("string")
-    whole = (value == F.floor(value)) & (F.abs(value) < 1e15) & (plain != "-0.0")
+    small = F.abs(value) < 1e15
+    whole = F.when(small, (value == F.floor(value)) & (plain != "-0.0")).otherwise(F.lit(False))
     return F.when(whole, value.cast("bigint").cast("string")).otherwise(plain)
 
 

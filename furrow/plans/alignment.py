@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.time import HOUR_MS, floor_to, ms_to_timestamp, timestamp_to_ms
-from furrow.operators import align, averages, lateness
+from furrow.operators import align, averages, dropouts, lateness
 from furrow.plans import inputs
 
 PLANTER_FEEDS = ["planter_speed", "planter_crop"]
@@ -82,6 +82,26 @@ FROM readings WHERE source IN (""" + ", ".join(f"'{f}'" for f in _SEVEN) + """)
 GROUP BY 1, 2"""
 
 
+# Runs of consecutive active unit-windows in which one unit feed was silent.
+UNIT_FEED_DROPOUTS_SQL = """
+WITH g AS (
+  SELECT code, CAST(floor(ts_ms / 2000) AS BIGINT) * 2000 AS ws, list(DISTINCT source) AS present
+  FROM readings WHERE source IN (""" + ", ".join(f"'{f}'" for f in _SEVEN) + """)
+  GROUP BY 1, 2
+), a AS (
+  SELECT *, row_number() OVER (PARTITION BY code ORDER BY ws) AS active_no FROM g
+), m AS (
+  SELECT a.code, a.ws, a.active_no, f.feed
+  FROM a CROSS JOIN (SELECT unnest(""" + "[" + ", ".join(f"'{f}'" for f in _SEVEN) + "]" + """) AS feed) f
+  WHERE NOT list_contains(a.present, f.feed)
+), n AS (
+  SELECT *, active_no - row_number() OVER (PARTITION BY code, feed ORDER BY ws) AS run FROM m
+)
+SELECT code, feed, epoch_ms(min(ws)) AS first_window_start, epoch_ms(max(ws) + 2000) AS last_window_end,
+       count(*) AS windows
+FROM n GROUP BY code, feed, run"""
+
+
 def _unit_feeds(spark: SparkSession, data_dir: str) -> list[str]:
     return inputs.catalog(spark, data_dir).unit_feeds
 
@@ -152,3 +172,9 @@ def unit_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit and window: readings, reporting unit feeds, completeness, missing feeds."""
     feeds = _unit_feeds(spark, data_dir)
     return align.window_coverage(inputs.readings(spark, data_dir), feeds)
+
+
+def unit_feed_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit and unit feed, each run of active windows in which that feed was silent."""
+    feeds = _unit_feeds(spark, data_dir)
+    return dropouts.feed_dropouts(inputs.readings(spark, data_dir), feeds)

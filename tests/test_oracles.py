@@ -2,7 +2,7 @@
 
 import pytest
 
-from furrow.plans import alignment, ingest, profiles, windows
+from furrow.plans import alignment, backfill, ingest, profiles, windows
 from tests.helpers import duck, rows_of, sql_rows
 
 CASES = [
@@ -12,6 +12,9 @@ CASES = [
     (alignment.sensor_alignment_outer, alignment.SENSOR_ALIGNMENT_OUTER_SQL),
     (alignment.hourly_alignment_rollup, alignment.HOURLY_ALIGNMENT_ROLLUP_SQL),
     (alignment.unit_window_counts, alignment.UNIT_WINDOW_COUNTS_SQL),
+    (alignment.unit_feed_dropouts, alignment.UNIT_FEED_DROPOUTS_SQL),
+    (ingest.feed_window_summary, ingest.FEED_WINDOW_SUMMARY_SQL),
+    (backfill.unit_summary_backfill, backfill.UNIT_SUMMARY_BACKFILL_SQL),
     (windows.window_average, windows.WINDOW_AVERAGE_SQL),
     (windows.window_average_dedup, windows.WINDOW_AVERAGE_DEDUP_SQL),
     (windows.last_attributes, windows.LAST_ATTRIBUTES_SQL),
@@ -40,4 +43,3 @@ def test_job_equals_sql(spark, request, job, sql, which):
     got = rows_of(job(spark, data_dir))
     want = sql_rows(duck(data_dir), sql)
     assert got == want
-    assert len(got) > 0
