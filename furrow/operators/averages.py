@@ -40,7 +40,8 @@ def window_average(readings: DataFrame, size_ms: int = WINDOW_MS,
 
     Every row counts; nulls are skipped and a NaN makes the mean NaN. The feed
     is ``source``, never the payload key, so mixed keys average together.
-    Partial aggregation runs before the shuffle on (source, code, window).
+    Partial aggregation runs before the shuffle on (source, code, window). A
+    ``window_start_ms`` column already present is used as the window.
     On a stream, pass the watermarked ``event_time`` column: windows are then
     Spark's ``window()`` and each is emitted once the watermark closes it.
     """
@@ -51,8 +52,8 @@ def window_average(readings: DataFrame, size_ms: int = WINDOW_MS,
             "source", "code", F.window(event_time, f"{size_ms} milliseconds")).agg(*aggs) \
             .withColumn("window_start_ms", F.unix_millis(F.col("window.start"))).drop("window")
     else:
-        grouped = with_window(readings, size_ms).groupBy(
-            "source", "code", "window_start_ms").agg(*aggs)
+        keyed = readings if "window_start_ms" in readings.columns else with_window(readings, size_ms)
+        grouped = keyed.groupBy("source", "code", "window_start_ms").agg(*aggs)
     return grouped.select(
         "source", "code", *_window_bounds(size_ms),
         F.col("_last.key").alias("key"),
@@ -75,8 +76,12 @@ def distinct_readings(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFram
 
 
 def window_average_dedup(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """``window_average`` after counting each re-delivered reading once."""
-    return window_average(distinct_readings(readings, size_ms).drop("window_start_ms"), size_ms)
+    """``window_average`` after counting each re-delivered reading once.
+
+    The average groups on the same window column the copies were removed on,
+    so it reuses that partitioning instead of shuffling again.
+    """
+    return window_average(distinct_readings(readings, size_ms), size_ms)
 
 
 def last_arrival(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
