@@ -66,21 +66,17 @@ def window_average(readings: DataFrame, size_ms: int = WINDOW_MS,
 def distinct_readings(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Readings with re-deliveries removed: equal source, code, labels, value and time.
 
-    Rows are hash-partitioned on (source, code, window) once; removing the
-    copies and averaging both run on that partitioning, so the data is
-    shuffled a single time.
+    Copies are removed on the whole reading (partially before the shuffle),
+    so even a window holding a large share of all rows is spread over tasks;
+    the average that follows aggregates partially again before its own
+    shuffle.
     """
-    keyed = with_window(readings, size_ms).repartition("source", "code", "window_start_ms")
-    return keyed.dropDuplicates(
+    return with_window(readings, size_ms).dropDuplicates(
         ["source", "code", "window_start_ms", "description", "key", "value", "ts_ms"])
 
 
 def window_average_dedup(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """``window_average`` after counting each re-delivered reading once.
-
-    The average groups on the same window column the copies were removed on,
-    so it reuses that partitioning instead of shuffling again.
-    """
+    """``window_average`` after counting each re-delivered reading once."""
     return window_average(distinct_readings(readings, size_ms), size_ms)
 
 
@@ -128,12 +124,12 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     Exact re-deliveries count once. The mean is the pooled sum over the pooled
     count; the time is the smallest partial time; labels come from the lowest
     ``part_no`` (ties to the smallest time, then description and key, null
-    first), as a left-to-right merge keeps its left operand's labels. Rows are
-    partitioned by group once, so de-duplication and merging share a shuffle.
+    first), as a left-to-right merge keeps its left operand's labels.
+    Re-deliveries are removed on the whole row and the merge aggregates
+    partially before its shuffle, so no task holds a whole hot group.
     """
     keyed = partials.withColumn("window_start_ms", F.unix_millis(F.col("window.start"))) \
-        .withColumn("window_end_ms", F.unix_millis(F.col("window.end"))) \
-        .repartition("source", "code", "window_start_ms")
+        .withColumn("window_end_ms", F.unix_millis(F.col("window.end")))
     distinct = keyed.dropDuplicates(
         ["source", "code", "window_start_ms", "window_end_ms", "part_no", "description", "key",
          "value_sum", "value_count", "ts_ms"])
