@@ -28,11 +28,20 @@ REASONS = (NOT_JSON, NO_ID, BAD_TIMESTAMP, NO_DATA, BAD_VALUE)
 MIN_TS_MS = -62_135_596_800_000
 MAX_TS_MS = 253_402_300_799_999
 
-_NUMBER_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
+# Variant type names of JSON numbers (DECIMAL carries its precision).
+_INTEGRAL_AND_FLOAT = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
+# White space trimmed from numeric text: space, tab, newline, vertical tab,
+# form feed, carriage return.
+_WHITE_SPACE = " \t\n\u000b\f\r"
+
+
+def _is_scalar_kind(kind: Column) -> Column:
+    """True for a JSON string or number."""
+    return kind.isin("STRING", *_INTEGRAL_AND_FLOAT) | kind.startswith("DECIMAL")
 
 
 def _trim_ws(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(_WHITE_SPACE))
 
 
 def _at(v: Column, path: str) -> Column:
@@ -64,7 +73,6 @@ def raw_fields(v: Column) -> Column:
         *kind_and_text("$.id", "id"),
         *kind_and_text("$.desc", "desc"),
         *kind_and_text("$.timestamp", "ts"),
-        _type_of(v, "$.data").alias("data_kind"),
         _at(v, "$.data[0]").isNotNull().alias("has_first"),
         *kind_and_text("$.data[0].key", "key"),
         *kind_and_text("$.data[0].value", "value"),
@@ -72,12 +80,29 @@ def raw_fields(v: Column) -> Column:
 
 
 def _scalar(raw: Column, name: str) -> Column:
-    kind = raw[f"{name}_kind"]
-    return F.when((kind == "STRING") | kind.rlike(_NUMBER_TYPES), raw[f"{name}_text"])
+    return F.when(_is_scalar_kind(raw[f"{name}_kind"]), raw[f"{name}_text"])
+
+
+def typed_fields(raw: Column) -> Column:
+    """Typed values of a line from its ``raw_fields``, as one struct.
+
+    Text fields are kept exactly; the timestamp and value are parsed from
+    their trimmed text. A field that is not a JSON string or number is null.
+    """
+    ts_text = _trim_ws(_scalar(raw, "ts"))
+    return F.struct(
+        raw["parsed"].alias("parsed"),
+        raw["has_first"].alias("has_first"),
+        _scalar(raw, "id").alias("code"),
+        _scalar(raw, "desc").alias("description"),
+        _scalar(raw, "key").alias("key"),
+        _trim_ws(_scalar(raw, "value")).try_cast("double").alias("value"),
+        F.when(ts_text.rlike(r"^[+-]?[0-9]+$"), ts_text.try_cast("bigint")).alias("ts_ms"),
+    )
 
 
-def decoded_fields(raw: Column) -> dict[str, Column]:
-    """Typed fields of a line from its ``raw_fields``, and the reason it is invalid.
+def decoded_fields(typed: Column) -> dict[str, Column]:
+    """Decoded columns of a line from its ``typed_fields``, and why it is invalid.
 
     Rules: the line parses as JSON; ``id`` and ``timestamp`` are strings or
     numbers; the timestamp's trimmed text is a whole number of epoch
@@ -86,23 +111,18 @@ def decoded_fields(raw: Column) -> dict[str, Column]:
     double (NaN and Infinity included). Only the first measurement is kept;
     ``reason`` is null for a valid line, else the first failing check.
     """
-    code = _scalar(raw, "id")
-    ts_text = _trim_ws(_scalar(raw, "ts"))
-    ts_ms = F.when(ts_text.rlike(r"^[+-]?[0-9]+$"), ts_text.try_cast("bigint"))
-    ts_ok = ts_ms.isNotNull() & ts_ms.between(MIN_TS_MS, MAX_TS_MS)
-    data_ok = raw["data_kind"].startswith("ARRAY") & raw["has_first"]
-    key = _scalar(raw, "key")
-    value = _trim_ws(_scalar(raw, "value")).try_cast("double")
-    reason = (F.when(~raw["parsed"], F.lit(NOT_JSON))
-              .when(code.isNull(), F.lit(NO_ID))
-              .when(~ts_ok, F.lit(BAD_TIMESTAMP))
-              .when(~data_ok, F.lit(NO_DATA))
-              .when(key.isNull() | value.isNull(), F.lit(BAD_VALUE)))
+    ts_ms = typed["ts_ms"]
+    reason = (F.when(~typed["parsed"], F.lit(NOT_JSON))
+              .when(typed["code"].isNull(), F.lit(NO_ID))
+              .when(ts_ms.isNull() | (ts_ms < MIN_TS_MS) | (ts_ms > MAX_TS_MS),
+                    F.lit(BAD_TIMESTAMP))
+              .when(~typed["has_first"], F.lit(NO_DATA))
+              .when(typed["key"].isNull() | typed["value"].isNull(), F.lit(BAD_VALUE)))
     return {
-        "code": code,
-        "description": _scalar(raw, "desc"),
-        "key": key,
-        "value": value,
+        "code": typed["code"],
+        "description": typed["description"],
+        "key": typed["key"],
+        "value": typed["value"],
         "ts_ms": ts_ms,
         "reason": reason,
     }
@@ -117,8 +137,7 @@ def measurement_keys(v: Column) -> Column:
     """Keys of every measurement, null where an element has no key."""
     return F.transform(measurements(v),
                        lambda e: F.when(
-                           (_type_of(e, "$.key") == "STRING")
-                           | _type_of(e, "$.key").rlike(_NUMBER_TYPES),
+                           _is_scalar_kind(_type_of(e, "$.key")),
                            F.variant_get(e, "$.key", "string")))
 
 

@@ -52,14 +52,15 @@ def evaluate_once(df: DataFrame, column: Column, name: str) -> DataFrame:
 
 def _decode(df: DataFrame, line: str) -> DataFrame:
     parsed = evaluate_once(df, wire.parse(line), "_json")
-    return evaluate_once(parsed, wire.raw_fields(F.col("_json")), "_raw")
+    raw = evaluate_once(parsed, wire.raw_fields(F.col("_json")), "_raw")
+    return evaluate_once(raw, wire.typed_fields(F.col("_raw")), "_typed")
 
 
 def classify(lines: DataFrame, catalog: FeedCatalog,
              feeds: list[str] | None = None) -> DataFrame:
     """Lines of known feeds with their decoded fields and ``reason`` (null if valid)."""
     tagged = _decode(tag_feed(lines, catalog, feeds), "line")
-    fields = wire.decoded_fields(F.col("_raw"))
+    fields = wire.decoded_fields(F.col("_typed"))
     return tagged.select(
         "path", "line_no", "modified_at", "line", "source", "_json",
         *[c.alias(name) for name, c in fields.items()],
@@ -73,7 +74,7 @@ def decode_records(records: DataFrame, line: str = "line") -> DataFrame:
     whatever identifies the record (its feed included).
     """
     parsed = _decode(records, line)
-    fields = wire.decoded_fields(F.col("_raw"))
+    fields = wire.decoded_fields(F.col("_typed"))
     return parsed.select(*records.columns, *[c.alias(f"decoded_{n}") for n, c in fields.items()])
 
 
