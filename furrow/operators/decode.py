@@ -111,6 +111,35 @@ def quarantine(lines: DataFrame, catalog: FeedCatalog,
         .select(*QUARANTINE_COLUMNS)
 
 
+def write_split(lines: DataFrame, catalog: FeedCatalog, out_dir: str,
+                feeds: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Decode lines once and write valid readings and quarantined lines as two tables.
+
+    One pass parses every line and writes one dataset partitioned by
+    ``outcome``: ``outcome=reading`` holds the typed readings,
+    ``outcome=quarantine`` the invalid lines with their reason. Later steps
+    read the decoded readings instead of parsing again, and the written table
+    cuts the lineage back to the raw lines.
+    """
+    classified = classify(lines, catalog, feeds)
+    valid = F.col("reason").isNull()
+    kept = {"path", "line_no", "modified_at", "source"}
+    table = classified.select(
+        *[F.col(c) if c in kept else F.when(valid, F.col(c)).alias(c) for c in READING_COLUMNS],
+        F.when(~valid, F.col("line")).alias("line"),
+        "reason",
+        F.when(valid, F.lit("reading")).otherwise(F.lit("quarantine")).alias("outcome"))
+    table.write.mode(mode).partitionBy("outcome").parquet(out_dir)
+
+
+def read_split(spark, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The readings and the quarantine written by ``write_split``."""
+    split = spark.read.parquet(out_dir)
+    readings = split.where(F.col("outcome") == "reading").select(*READING_COLUMNS)
+    quarantined = split.where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
+    return readings, quarantined
+
+
 def first_measurement(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
     """Valid lines carrying several measurements: the kept first one and the dropped keys."""
     classified = classify(lines, catalog).where(F.col("reason").isNull())

@@ -24,7 +24,8 @@ def run_backfill(spark: SparkSession, lines: DataFrame, catalog: FeedCatalog,
                  out_dir: str) -> DataFrame:
     """Decode, quarantine, align and write; returns the aligned rows as written.
 
-    Writes under ``out_dir``: ``quarantine`` (invalid lines of the unit feeds
+    Writes under ``out_dir``: ``decoded`` (the unit feeds' lines parsed once:
+    ``outcome=reading`` typed readings, ``outcome=quarantine`` invalid lines
     with their reason), ``records`` (aligned rows with their text line, one
     folder per UTC hour of the window start) and ``lines`` (the text records
     alone, one ``bucket=<yyyy-MM-dd--HH>`` folder per hour). Each output is
@@ -32,9 +33,8 @@ def run_backfill(spark: SparkSession, lines: DataFrame, catalog: FeedCatalog,
     computed once; the text is written from the stored records.
     """
     feeds = catalog.unit_feeds
-    decode.quarantine(lines, catalog, feeds).write.mode("overwrite") \
-        .parquet(f"{out_dir}/quarantine")
-    readings = decode.decode_lines(lines, catalog, on_error="drop", feeds=feeds)
+    decode.write_split(lines, catalog, f"{out_dir}/decoded", feeds, mode="overwrite")
+    readings, _ = decode.read_split(spark, f"{out_dir}/decoded")
     aligned = align.align(readings, feeds, with_data=True)
     records = files.with_hour_bucket(files.render_summaries(aligned)).drop("data")
     records.write.mode("overwrite").partitionBy("bucket").parquet(f"{out_dir}/records")

@@ -51,6 +51,43 @@ FROM t
 WHERE code IS NOT NULL AND ts_ms BETWEEN -62135596800000 AND 253402300799999
   AND data_ok AND key IS NOT NULL AND value IS NOT NULL"""
 
+# Invalid lines of known feed directories with the first failing check.
+QUARANTINE_LINES_SQL = f"""
+WITH c AS (
+  SELECT l.path, l.line_no, l.modified_at, l.line, f.feed AS source
+  FROM feed_lines l JOIN feed_catalog f ON split_part(l.path, '/', 1) = f.directory
+), x AS (
+  SELECT path, line_no, modified_at, line,
+    CASE WHEN json_valid(line) AND json_type(line, '$.id') IN {_NUMERIC_JSON}
+         THEN json_extract_string(line, '$.id') END AS code,
+    CASE WHEN json_valid(line) AND json_type(line, '$.timestamp') IN {_NUMERIC_JSON}
+         THEN regexp_replace(json_extract_string(line, '$.timestamp'), '^\\s+|\\s+$', '', 'g')
+         END AS ts_text,
+    CASE WHEN json_valid(line) THEN coalesce(json_type(line, '$.data') = 'ARRAY'
+         AND json_array_length(line, '$.data') > 0, false) END AS data_ok,
+    CASE WHEN json_valid(line) AND json_type(line, '$.data[0].key') IN {_NUMERIC_JSON}
+         THEN json_extract_string(line, '$.data[0].key') END AS key,
+    CASE WHEN json_valid(line) AND json_type(line, '$.data[0].value') IN {_NUMERIC_JSON}
+         THEN TRY_CAST(regexp_replace(json_extract_string(line, '$.data[0].value'),
+                                      '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS value,
+    json_valid(line) AS parsed
+  FROM c
+), t AS (
+  SELECT *, CASE WHEN regexp_full_match(ts_text, '[+-]?[0-9]+')
+                 THEN TRY_CAST(ts_text AS BIGINT) END AS ts_ms
+  FROM x
+), r AS (
+  SELECT path, line_no, modified_at, line,
+    CASE WHEN NOT parsed THEN 'not_json'
+         WHEN code IS NULL THEN 'no_id'
+         WHEN ts_ms IS NULL OR ts_ms NOT BETWEEN -62135596800000 AND 253402300799999
+           THEN 'bad_timestamp'
+         WHEN NOT data_ok THEN 'no_data'
+         WHEN key IS NULL OR value IS NULL THEN 'bad_value' END AS reason
+  FROM t
+)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
 # Per catalog feed: lines, valid lines, invalid lines, files and invalid share.
 MALFORMED_LINE_COUNTS_SQL = """
 WITH d AS (""" + DECODE_READINGS_SQL + """
@@ -161,17 +198,10 @@ def feed_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_average(decode_readings(spark, data_dir))
 
 
-def write_quarantined(lines: DataFrame, catalog, out_dir: str) -> tuple[str, str]:
-    """Write valid readings and quarantined lines as two Parquet tables under ``out_dir``."""
-    readings_path, quarantine_path = f"{out_dir}/readings", f"{out_dir}/quarantine"
-    decode.decode_lines(lines, catalog, on_error="drop").write.parquet(readings_path)
-    decode.quarantine(lines, catalog).write.parquet(quarantine_path)
-    return readings_path, quarantine_path
-
-
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split raw lines into a readings table and a quarantine of invalid lines with reasons."""
     catalog = inputs.catalog(spark, data_dir)
     out_dir = new_run_dir(spark, "quarantine_lines")
-    _, quarantine_path = write_quarantined(inputs.feed_lines(spark, data_dir), catalog, out_dir)
-    return spark.read.parquet(quarantine_path)
+    decode.write_split(inputs.feed_lines(spark, data_dir), catalog, out_dir)
+    _, quarantined = decode.read_split(spark, out_dir)
+    return quarantined

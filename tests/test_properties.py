@@ -123,3 +123,15 @@ def test_replace_output_keeps_only_second_write(spark, small_dir):
     want = sorted(r.line for r in output.render_lines(spark, small_dir)
                   .where(F.col("code") == "unit_0").collect())
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_split_covers_every_line_of_known_feeds(spark, request, which, scratch):
+    data_dir = request.getfixturevalue(which)
+    catalog = inputs.catalog(spark, data_dir)
+    lines = inputs.feed_lines(spark, data_dir)
+    decode.write_split(lines, catalog, scratch)
+    readings, quarantined = decode.read_split(spark, scratch)
+    known = decode.tag_feed(lines, catalog).count()
+    assert readings.count() + quarantined.count() == known
+    assert rows_of(readings) == rows_of(decode.decode_lines(lines, catalog, on_error="drop"))
