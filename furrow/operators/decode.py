@@ -121,15 +121,25 @@ def write_split(lines: DataFrame, catalog: FeedCatalog, out_dir: str,
     read the decoded readings instead of parsing again, and the written table
     cuts the lineage back to the raw lines.
     """
+    split(lines, catalog, feeds).write.mode(mode).partitionBy("outcome").parquet(out_dir)
+
+
+def split(lines: DataFrame, catalog: FeedCatalog,
+          feeds: list[str] | None = None) -> DataFrame:
+    """Every line of a known feed once, as a typed reading or as a quarantined line.
+
+    ``outcome`` is ``reading`` or ``quarantine``; reading rows carry the
+    decoded columns, quarantine rows the unchanged line and its reason.
+    Works on batch and streaming input alike.
+    """
     classified = classify(lines, catalog, feeds)
     valid = F.col("reason").isNull()
     kept = {"path", "line_no", "modified_at", "source"}
-    table = classified.select(
+    return classified.select(
         *[F.col(c) if c in kept else F.when(valid, F.col(c)).alias(c) for c in READING_COLUMNS],
         F.when(~valid, F.col("line")).alias("line"),
         "reason",
         F.when(valid, F.lit("reading")).otherwise(F.lit("quarantine")).alias("outcome"))
-    table.write.mode(mode).partitionBy("outcome").parquet(out_dir)
 
 
 def read_split(spark, out_dir: str) -> tuple[DataFrame, DataFrame]:
