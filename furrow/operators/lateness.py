@@ -73,3 +73,35 @@ def arrival_profile(readings: DataFrame) -> DataFrame:
 
 def window_start_column(size_ms: int = WINDOW_MS):
     return ms_to_timestamp(floor_to("ts_ms", size_ms)).alias("window_start")
+
+
+def lateness_losses(readings: DataFrame, feeds: list[str], size_ms: int = WINDOW_MS,
+                    lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """Complete unit-windows that the live job's lateness rule drops or changes.
+
+    One aggregate over (code, window) computes, for every feed, presence and
+    mean over all readings and over on-time readings only; a window complete
+    over all readings is ``dropped`` when the on-time readings no longer
+    cover every feed, and ``changed`` when they do but a feed's mean differs.
+    """
+    src, value = F.col("source"), F.col("value")
+    flagged = flag_on_time(readings.where(src.isin(list(feeds))), size_ms, lateness_ms)
+    ok = F.col("on_time")
+    aggs = [F.count(F.when(~ok, 1)).alias("late_readings")]
+    for i, f in enumerate(feeds):
+        aggs += [F.count(F.when(src == f, 1)).alias(f"_n_{i}"),
+                 F.count(F.when((src == f) & ok, 1)).alias(f"_k_{i}"),
+                 F.avg(F.when(src == f, value)).alias(f"_all_{i}"),
+                 F.avg(F.when((src == f) & ok, value)).alias(f"_kept_{i}")]
+    grid = flagged.groupBy("code", "window_start_ms").agg(*aggs)
+    complete = F.lit(True)
+    kept_complete = F.lit(True)
+    same = F.lit(True)
+    for i in range(len(feeds)):
+        complete = complete & (F.col(f"_n_{i}") > 0)
+        kept_complete = kept_complete & (F.col(f"_k_{i}") > 0)
+        same = same & F.col(f"_all_{i}").eqNullSafe(F.col(f"_kept_{i}"))
+    status = F.when(~kept_complete, F.lit("dropped")).when(~same, F.lit("changed"))
+    return grid.where(complete).select(
+        "code", ms_to_timestamp("window_start_ms").alias("window_start"),
+        status.alias("status"), "late_readings").where(F.col("status").isNotNull())

@@ -102,6 +102,30 @@ SELECT code, feed, epoch_ms(min(ws)) AS first_window_start, epoch_ms(max(ws) + 2
 FROM n GROUP BY code, feed, run"""
 
 
+_ON_TIME = "arrival_ms - 500 < CAST(floor(ts_ms / 2000) AS BIGINT) * 2000 + 2000 - 1"
+
+# Complete unit-windows that the wall-clock lateness rule drops or changes.
+LATENESS_LOSSES_SQL = """
+WITH r AS (
+  SELECT *, CAST(floor(ts_ms / 2000) AS BIGINT) * 2000 AS ws, """ + _ON_TIME + """ AS ok
+  FROM readings WHERE source IN (""" + ", ".join(f"'{f}'" for f in _SEVEN) + """)
+), f AS (
+  SELECT code, ws, source, avg(value) AS all_mean, avg(value) FILTER (WHERE ok) AS kept_mean,
+         count(*) FILTER (WHERE ok) AS kept, count(*) FILTER (WHERE NOT ok) AS late
+  FROM r GROUP BY code, ws, source
+), g AS (
+  SELECT code, ws, count(*) AS feeds, count(*) FILTER (WHERE kept > 0) AS kept_feeds,
+         bool_and(all_mean IS NOT DISTINCT FROM kept_mean
+                  OR (isnan(all_mean) AND isnan(kept_mean))) AS same,
+         sum(late) AS late_readings
+  FROM f GROUP BY code, ws
+)
+SELECT code, epoch_ms(ws) AS window_start,
+       CASE WHEN kept_feeds < 7 THEN 'dropped' ELSE 'changed' END AS status,
+       CAST(late_readings AS BIGINT) AS late_readings
+FROM g WHERE feeds = 7 AND (kept_feeds < 7 OR NOT same)"""
+
+
 def _unit_feeds(spark: SparkSession, data_dir: str) -> list[str]:
     return inputs.catalog(spark, data_dir).unit_feeds
 
@@ -178,3 +202,9 @@ def unit_feed_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit and unit feed, each run of active windows in which that feed was silent."""
     feeds = _unit_feeds(spark, data_dir)
     return dropouts.feed_dropouts(inputs.readings(spark, data_dir), feeds)
+
+
+def lateness_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete unit-windows the live job's wall-clock lateness would drop or change."""
+    feeds = _unit_feeds(spark, data_dir)
+    return lateness.lateness_losses(inputs.readings(spark, data_dir), feeds)

@@ -13,6 +13,7 @@ CASES = [
     (alignment.hourly_alignment_rollup, alignment.HOURLY_ALIGNMENT_ROLLUP_SQL),
     (alignment.unit_window_counts, alignment.UNIT_WINDOW_COUNTS_SQL),
     (alignment.unit_feed_dropouts, alignment.UNIT_FEED_DROPOUTS_SQL),
+    (alignment.lateness_losses, alignment.LATENESS_LOSSES_SQL),
     (ingest.feed_window_summary, ingest.FEED_WINDOW_SUMMARY_SQL),
     (backfill.unit_summary_backfill, backfill.UNIT_SUMMARY_BACKFILL_SQL),
     (windows.window_average, windows.WINDOW_AVERAGE_SQL),
