@@ -2,10 +2,12 @@
 
 The live job joins seven per-feed averages pairwise, six window joins deep.
 Each side has at most one row per unit and window, so the chain equals one
-aggregate grouped by (code, window) with a conditional mean per feed: a single
-scan and a single shuffle, with partial aggregation before it, instead of
-seven aggregations and six joins. ``join_summaries`` keeps the binary join for
-callers that hold two summary tables.
+aggregate grouped by (code, window) with a conditional mean per feed and a
+presence bit mask, partially aggregated before its shuffle, instead of seven
+aggregations and six joins. The labels of the last reading are a maximum over
+strings, which Spark aggregates by sorting, so they are taken from the label
+feed's rows alone and joined back on (code, window). ``join_summaries``
+keeps the binary join for callers that hold two summary tables.
 """
 
 from __future__ import annotations
@@ -27,49 +29,68 @@ def _mask_bit(source: Column, feeds: list[str]) -> Column:
     return reduce(lambda acc, b: acc.when(*b), rest, F.when(*first))
 
 
-def _feed_aggregates(feeds: list[str], label_feed: str, with_keys: bool) -> list[Column]:
+def _numeric_aggregates(feeds: list[str]) -> list[Column]:
     src = F.col("source")
     aggs = [F.avg(F.when(src == f, F.col("value"))).alias(f"_mean_{i}")
             for i, f in enumerate(feeds)]
     aggs.append(F.bit_or(_mask_bit(src, feeds)).alias("_mask"))
     aggs.append(F.max("ts_ms").alias("ts_ms"))
     aggs.append(F.count(F.lit(1)).alias("_rows"))
-    aggs.append(F.max(F.when(src == label_feed, F.struct("ts_ms", "description", "key")))
-                .alias("_label"))
+    return aggs
+
+
+def _last(condition: Column) -> Column:
+    return F.max(F.when(condition, F.struct("ts_ms", "description", "key")))
+
+
+def _label_aggregates(feeds: list[str], label_feed: str, with_keys: bool) -> list[Column]:
+    src = F.col("source")
+    aggs = [_last(src == label_feed).alias("_label")]
     if with_keys:
-        for i, f in enumerate(feeds):
-            if f == label_feed:
-                continue
-            aggs.append(F.max(F.when(src == f, F.struct("ts_ms", "description", "key")))
-                        .alias(f"_last_{i}"))
+        aggs += [_last(src == f).alias(f"_last_{i}") for i, f in enumerate(feeds)
+                 if f != label_feed]
     return aggs
 
 
 def feed_grid(readings: DataFrame, feeds: list[str], label_feed: str | None = None,
               size_ms: int = WINDOW_MS, with_keys: bool = False,
-              event_time: str | None = None, keep_other_rows: bool = False) -> DataFrame:
+              event_time: str | None = None, keep_other_rows: bool = False,
+              with_label: bool = True) -> DataFrame:
     """Per (code, window) with a reading of ``feeds``: each feed's mean and presence.
 
     Columns: code, window_start_ms, ``_mean_<i>`` per feed position,
     ``_mask`` (bit i set when feed i reported), ts_ms (greatest over the feeds),
-    ``_rows``, ``_label`` (last reading of ``label_feed``) and, with
-    ``with_keys``, ``_last_<i>`` per other feed.
-
-    With ``event_time`` (a watermarked timestamp column of a stream), the
-    window is Spark's ``window()`` on it, so the state store can close and
+    ``_rows``, and unless ``with_label`` is off, ``_label`` (last reading of
+    ``label_feed``) and, with ``with_keys``, ``_last_<i>`` per other feed.
+
+    On a table, the numeric part is a hash aggregate over all feeds; the label,
+    a maximum over (ts_ms, description, key) that needs a sort-based
+    aggregate, is computed over the label feed's rows only and joined on
+    (code, window), both sides already partitioned on those columns. With
+    ``event_time`` (a watermarked timestamp column of a stream), everything is
+    one aggregate on Spark's ``window()``, so the state store can close and
     evict windows as the watermark passes them. ``keep_other_rows`` lets rows
     of other sources (such as clock heartbeats) reach the aggregate so they
     move the watermark; they never complete a window.
     """
     label_feed = label_feed or feeds[0]
     scoped = readings if keep_other_rows else readings.where(F.col("source").isin(list(feeds)))
-    aggs = _feed_aggregates(list(feeds), label_feed, with_keys)
+    numeric = _numeric_aggregates(list(feeds))
+    labels = _label_aggregates(list(feeds), label_feed, with_keys) if with_label else []
     if event_time is not None:
-        grid = scoped.groupBy("code", F.window(event_time, f"{size_ms} milliseconds")).agg(*aggs)
+        grid = scoped.groupBy("code", F.window(event_time, f"{size_ms} milliseconds")) \
+            .agg(*numeric, *labels)
         return grid.withColumn("window_start_ms", F.unix_millis(F.col("window.start"))) \
             .drop("window")
-    scoped = scoped.withColumn("window_start_ms", floor_to("ts_ms", size_ms))
-    return scoped.groupBy("code", "window_start_ms").agg(*aggs)
+    keyed = scoped.withColumn("window_start_ms", floor_to("ts_ms", size_ms))
+    if with_keys:
+        return keyed.groupBy("code", "window_start_ms").agg(*numeric, *labels)
+    grid = keyed.groupBy("code", "window_start_ms").agg(*numeric)
+    if not with_label:
+        return grid
+    label_rows = keyed.where(F.col("source") == label_feed) \
+        .groupBy("code", "window_start_ms").agg(*labels)
+    return grid.join(label_rows, ["code", "window_start_ms"], "left")
 
 
 def _complete_mask(feeds: list[str]) -> int:
@@ -180,7 +201,7 @@ def join_summaries(left: DataFrame, right: DataFrame) -> DataFrame:
 def window_coverage(readings: DataFrame, feeds: list[str],
                     size_ms: int = WINDOW_MS) -> DataFrame:
     """Per (code, window) with a reading of ``feeds``: rows, reporting feeds, missing feeds."""
-    grid = feed_grid(readings, feeds, feeds[0], size_ms)
+    grid = feed_grid(readings, feeds, feeds[0], size_ms, with_label=False)
     missing = F.filter(
         F.array(*[F.when(F.col("_mask").bitwiseAND(1 << i) == 0, F.lit(f))
                   for i, f in enumerate(feeds)]),
@@ -198,7 +219,7 @@ def window_coverage(readings: DataFrame, feeds: list[str],
 def unit_coverage(readings: DataFrame, feeds: list[str],
                   size_ms: int = WINDOW_MS) -> DataFrame:
     """Per unit: active windows, complete windows, and the feed missing most often."""
-    grid = feed_grid(readings, feeds, feeds[0], size_ms)
+    grid = feed_grid(readings, feeds, feeds[0], size_ms, with_label=False)
     absent = [F.count(F.when(F.col("_mask").bitwiseAND(1 << i) == 0, 1)).alias(f"_absent_{i}")
               for i in range(len(feeds))]
     per_unit = grid.groupBy("code").agg(

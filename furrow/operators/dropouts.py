@@ -19,7 +19,8 @@ def feed_dropouts(readings: DataFrame, feeds: list[str], size_ms: int = WINDOW_M
     feed's missing windows; a run is a stretch where the two numbers keep the
     same difference. Only the grid is ordered per unit, never the readings.
     """
-    grid = feed_grid(readings, feeds, feeds[0], size_ms).select("code", "window_start_ms", "_mask")
+    grid = feed_grid(readings, feeds, feeds[0], size_ms, with_label=False).select(
+        "code", "window_start_ms", "_mask")
     active = grid.withColumn(
         "_active_no", F.row_number().over(Window.partitionBy("code").orderBy("window_start_ms")))
     missing = active.select(

@@ -1,4 +1,4 @@
-"""Physical plans: the alignment is one scan and one shuffle, all in the JVM."""
+"""Physical plans: alignment aggregates before its shuffles, all in the JVM."""
 
 from furrow.plans import alignment, ingest
 
@@ -9,13 +9,23 @@ def _plan(df) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
-def test_alignment_has_one_shuffle_and_no_python(spark, small_dir):
+def test_alignment_hashes_the_means_and_sorts_only_labels(spark, small_dir):
     plan = _plan(alignment.sensor_alignment(spark, small_dir))
-    assert plan.count("Exchange hashpartitioning") == 1
+    # One shuffle for the means of all feeds, one for the label feed's labels;
+    # the join of the two reuses their partitioning or broadcasts the labels.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "HashAggregate(keys=[code" in plan
+    sort_lines = [line for line in plan.splitlines() if "SortAggregate" in line]
+    assert all("avg(" not in line for line in sort_lines)
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "PushedFilters: [In(source" in plan
 
 
+def test_coverage_is_hash_aggregated_only(spark, small_dir):
+    plan = _plan(alignment.alignment_coverage(spark, small_dir))
+    assert "SortAggregate" not in plan
+
+
 def test_decoding_parses_each_line_once(spark, small_dir):
     plan = _plan(ingest.decode_readings(spark, small_dir))
     assert plan.count("parseJson") == 1
