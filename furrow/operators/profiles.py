@@ -63,13 +63,21 @@ def value_histogram(readings: DataFrame, width: float = 10.0) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("readings"))
 
 
-def units_per_minute(readings: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per UTC minute: estimated distinct codes (HyperLogLog++) and exact row count."""
+def units_per_minute(readings: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per UTC minute: estimated distinct codes and exact row count.
+
+    The estimate is a HyperLogLog sketch (``hll_sketch_agg``) merged across
+    tasks, so memory per minute is fixed however many rows or units report.
+    With ``lg_config_k = 12`` the relative standard error is about 1.6 %, and
+    small counts are exact: the sketch keeps individual hashed codes until
+    about three thousand distinct ones.
+    """
     minute = floor_to("ts_ms", MINUTE_MS)
     return readings.groupBy(minute.alias("_m")).agg(
-        F.approx_count_distinct("code", relative_error).alias("active_codes"),
+        F.hll_sketch_agg("code", lg_config_k).alias("_sketch"),
         F.count(F.lit(1)).alias("readings"),
-    ).select(ms_to_timestamp("_m").alias("minute_start"), "active_codes", "readings")
+    ).select(ms_to_timestamp("_m").alias("minute_start"),
+             F.hll_sketch_estimate("_sketch").alias("active_codes"), "readings")
 
 
 def top_codes(readings: DataFrame, n: int = 10) -> DataFrame:

@@ -215,3 +215,12 @@ def test_strict_decoding_fails_naming_the_line(spark):
 def test_first_measurement(spark):
     rows = decode.first_measurement(lines_df(spark, LINES), CATALOG).collect()
     assert [(r.measurements, r.key, r.dropped_keys) for r in rows] == [(2, "a", ["b"])]
+
+
+def test_last_arrival_follows_arrival_not_event_time(spark):
+    df = readings_df(spark, [("s", "u", "early", "k", 1.0, 900, 10, 1),
+                             ("s", "u", "late", "k", 2.0, 100, 20, 2),
+                             ("s", "u", "tie", "k", 3.0, 50, 20, 0)])
+    r = averages.last_arrival(df).collect()[0]
+    assert (r.description, r.ts_ms, r.arrival_ms, r.seq) == ("late", 100, 20, 2)
+    assert averages.window_average(df).collect()[0].description == "early"
