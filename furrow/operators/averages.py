@@ -147,6 +147,6 @@ def merge_partials(partials: DataFrame) -> DataFrame:
         ms_to_timestamp("window_end_ms").alias("window_end"),
         F.col("_first.key").alias("key"),
         F.col("_first.description").alias("description"),
-        (F.col("value_sum") / F.col("value_count")).alias("value"),
+        F.try_divide(F.col("value_sum"), F.col("value_count")).alias("value"),
         "value_count", "ts_ms", "partials",
     )

@@ -185,7 +185,7 @@ def malformed_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("valid_lines", zero).alias("valid_lines"),
         F.coalesce("invalid_lines", zero).alias("invalid_lines"),
         F.coalesce("distinct_files", zero).alias("distinct_files"),
-        (F.col("invalid_lines") / F.col("lines")).alias("invalid_share"),
+        F.try_divide(F.col("invalid_lines"), F.col("lines")).alias("invalid_share"),
     )
 
 
