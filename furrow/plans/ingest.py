@@ -117,6 +117,20 @@ def _over_decoded(sql: str) -> str:
     return "WITH readings AS (" + DECODE_READINGS_SQL + "\n), " + body[len("WITH "):]
 
 
+# Per feed, stretches of whole minutes in which no line landed.
+FEED_ARRIVAL_GAPS_SQL = """
+WITH a AS (
+  SELECT DISTINCT f.feed,
+         CAST(floor(epoch_ms(l.modified_at) / 60000) AS BIGINT) * 60000 AS b
+  FROM feed_lines l JOIN feed_catalog f ON split_part(l.path, '/', 1) = f.directory
+), g AS (
+  SELECT feed, b, lag(b) OVER (PARTITION BY feed ORDER BY b) AS prev FROM a
+)
+SELECT feed, epoch_ms(prev + 60000) AS silent_from, epoch_ms(b) AS silent_until,
+       CAST((b - prev) / 60000 - 1 AS BIGINT) AS silent_buckets
+FROM g WHERE (b - prev) / 60000 - 1 >= 1"""
+
+
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid line of a known feed directory as one typed reading, tagged with its feed."""
     catalog = inputs.catalog(spark, data_dir)
@@ -205,3 +219,9 @@ def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     decode.write_split(inputs.feed_lines(spark, data_dir), catalog, out_dir)
     _, quarantined = decode.read_split(spark, out_dir)
     return quarantined
+
+
+def feed_arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, stretches of whole minutes in which nothing landed in its directory."""
+    catalog = inputs.catalog(spark, data_dir)
+    return line_ops.arrival_gaps(inputs.feed_lines(spark, data_dir), catalog)

@@ -34,6 +34,7 @@ CASES = [
     (ingest.reject_malformed_lenient, ingest.DECODE_READINGS_SQL),
     (ingest.malformed_line_counts, ingest.MALFORMED_LINE_COUNTS_SQL),
     (ingest.repeated_lines, ingest.REPEATED_LINES_SQL),
+    (ingest.feed_arrival_gaps, ingest.FEED_ARRIVAL_GAPS_SQL),
     (ingest.quarantine_lines, ingest.QUARANTINE_LINES_SQL),
 ]
 
