@@ -67,6 +67,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of landed Parquet files as a stream.
