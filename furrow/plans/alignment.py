@@ -126,6 +126,69 @@ SELECT code, epoch_ms(ws) AS window_start,
 FROM g WHERE feeds = 7 AND (kept_feeds < 7 OR NOT same)"""
 
 
+def _pairs_sql(feeds: list[str]) -> str:
+    return "[" + ", ".join(
+        f"{{'key': max(key) FILTER (WHERE source = '{f}'), "
+        f"'value': max(value) FILTER (WHERE source = '{f}')}}" for f in feeds) + "]"
+
+
+# Complete unit-windows as nested (key, mean) pairs in feed order.
+ALIGNED_SUMMARY_SQL = _AVERAGES_SQL + """
+SELECT code, epoch_ms(ws) AS window_start, epoch_ms(ws + 2000) AS window_end,
+       """ + _pairs_sql(_SEVEN) + """ AS data,
+       max(description) FILTER (WHERE source = 'air_pressure') AS description,
+       max(ts_ms) AS ts_ms
+FROM a WHERE source IN (""" + ", ".join(f"'{f}'" for f in _SEVEN) + """)
+GROUP BY code, ws
+HAVING count(DISTINCT source) = 7"""
+
+# Air pressure and fertilizer pressure averages joined per unit and window.
+WINDOW_JOIN_SQL = _AVERAGES_SQL + """
+SELECT code, epoch_ms(ws) AS window_start, epoch_ms(ws + 2000) AS window_end,
+       """ + _pairs_sql(["air_pressure", "fertilizer_pressure"]) + """ AS data,
+       max(description) FILTER (WHERE source = 'air_pressure') AS description,
+       max(ts_ms) AS ts_ms
+FROM a WHERE source IN ('air_pressure', 'fertilizer_pressure')
+GROUP BY code, ws
+HAVING count(DISTINCT source) = 2"""
+
+# Per unit: active and complete windows, coverage and the feed missing most often.
+ALIGNMENT_COVERAGE_SQL = """
+WITH g AS (
+  SELECT code, CAST(floor(ts_ms / 2000) AS BIGINT) AS w, list(DISTINCT source) AS present
+  FROM readings WHERE source IN (""" + ", ".join(f"'{f}'" for f in _SEVEN) + """)
+  GROUP BY 1, 2
+), f AS (
+  SELECT unnest(""" + "[" + ", ".join(f"'{f}'" for f in _SEVEN) + "]" + """) AS feed,
+         unnest(range(7)) AS position
+), m AS (
+  SELECT g.code, f.feed, f.position,
+         count(*) FILTER (WHERE NOT list_contains(g.present, f.feed)) AS absent
+  FROM g CROSS JOIN f GROUP BY 1, 2, 3
+), worst AS (
+  SELECT code, CASE WHEN max(absent) > 0 THEN arg_max(feed, absent * 10 - position) END
+         AS most_missing_feed
+  FROM m GROUP BY code
+), c AS (
+  SELECT code, count(*) AS active_windows,
+         count(*) FILTER (WHERE len(present) = 7) AS complete_windows
+  FROM g GROUP BY code
+)
+SELECT c.code, active_windows, complete_windows,
+       complete_windows / active_windows AS coverage, most_missing_feed
+FROM c JOIN worst USING (code)"""
+
+# The seven unit feeds aligned from merged partial averages.
+PARTIALS_ALIGNMENT_SQL = """
+WITH p AS (SELECT DISTINCT * FROM window_partials), a AS (
+  SELECT source, code, epoch_ms("window"."start") AS ws,
+         first(description ORDER BY part_no, ts_ms, description NULLS FIRST, key NULLS FIRST)
+           AS description,
+         sum(value_sum) / sum(value_count) AS value, min(ts_ms) AS ts_ms
+  FROM p GROUP BY source, code, "window"."start"
+)""" + _pivot_sql(_SEVEN)
+
+
 def _unit_feeds(spark: SparkSession, data_dir: str) -> list[str]:
     return inputs.catalog(spark, data_dir).unit_feeds
 

@@ -103,6 +103,28 @@ SELECT c.feed, coalesce(l.lines, 0) AS lines, coalesce(v.valid_lines, 0) AS vali
        (l.lines - coalesce(v.valid_lines, 0)) / l.lines AS invalid_share
 FROM feed_catalog c LEFT JOIN l ON c.feed = l.feed LEFT JOIN v ON c.feed = v.source"""
 
+_UNIT_DIRS_SQL = """(SELECT directory FROM feed_catalog WHERE position IS NOT NULL)"""
+
+# Decoded readings of the seven unit feeds' directories.
+INGEST_FEEDS_SQL = "SELECT * FROM (" + DECODE_READINGS_SQL + """) d
+WHERE split_part(path, '/', 1) IN """ + _UNIT_DIRS_SQL
+
+# Event time of every valid line.
+ASSIGN_EVENT_TIME_SQL = ("SELECT path, line_no, ts_ms, event_time FROM ("
+                         + DECODE_READINGS_SQL + ") d")
+
+# Tumbling 2-second window of every valid line.
+ASSIGN_WINDOWS_SQL = """SELECT path, line_no, source, code, ts_ms,
+       epoch_ms(CAST(floor(ts_ms / 2000) AS BIGINT) * 2000) AS window_start,
+       epoch_ms(CAST(floor(ts_ms / 2000) AS BIGINT) * 2000 + 2000) AS window_end
+FROM (""" + DECODE_READINGS_SQL + ") d"
+
+# Valid readings whose payload key is not their feed's key.
+FEED_KEY_MISMATCH_SQL = """SELECT d.path, d.line_no, d.source, d.code, d.key,
+       c.key AS expected_key, d.value, d.ts_ms
+FROM (""" + DECODE_READINGS_SQL + """) d JOIN feed_catalog c ON d.source = c.feed
+WHERE d.key IS DISTINCT FROM c.key"""
+
 # Raw lines landed more than once.
 REPEATED_LINES_SQL = """
 SELECT path, line_no, line, count(*) AS copies, min(modified_at) AS first_modified_at,

@@ -11,6 +11,11 @@ from furrow.session import new_run_dir
 from furrow.sinks import files
 
 
+# Encoding then decoding gives back every reading with a value.
+ENCODE_DECODE_ROUNDTRIP_SQL = """
+SELECT seq, source, code, description, key, value, ts_ms FROM readings WHERE value IS NOT NULL"""
+
+
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = inputs.catalog(spark, data_dir).unit_feeds
     return align.aligned_summary(inputs.readings(spark, data_dir), feeds)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from furrow.plans import alignment, backfill, ingest, profiles, windows
+from furrow.plans import alignment, backfill, ingest, output, profiles, windows
 from tests.helpers import duck, rows_of, sql_rows
 
 CASES = [
@@ -10,6 +10,15 @@ CASES = [
     (alignment.planter_alignment, alignment.PLANTER_ALIGNMENT_SQL),
     (alignment.arrival_replay_alignment, alignment.ARRIVAL_REPLAY_ALIGNMENT_SQL),
     (alignment.sensor_alignment_outer, alignment.SENSOR_ALIGNMENT_OUTER_SQL),
+    (alignment.aligned_summary, alignment.ALIGNED_SUMMARY_SQL),
+    (alignment.window_join, alignment.WINDOW_JOIN_SQL),
+    (alignment.alignment_coverage, alignment.ALIGNMENT_COVERAGE_SQL),
+    (alignment.partials_alignment, alignment.PARTIALS_ALIGNMENT_SQL),
+    (ingest.ingest_feeds, ingest.INGEST_FEEDS_SQL),
+    (ingest.assign_event_time, ingest.ASSIGN_EVENT_TIME_SQL),
+    (ingest.assign_windows, ingest.ASSIGN_WINDOWS_SQL),
+    (ingest.feed_key_mismatch, ingest.FEED_KEY_MISMATCH_SQL),
+    (output.encode_decode_roundtrip, output.ENCODE_DECODE_ROUNDTRIP_SQL),
     (alignment.hourly_alignment_rollup, alignment.HOURLY_ALIGNMENT_ROLLUP_SQL),
     (alignment.unit_window_counts, alignment.UNIT_WINDOW_COUNTS_SQL),
     (alignment.unit_feed_dropouts, alignment.UNIT_FEED_DROPOUTS_SQL),
