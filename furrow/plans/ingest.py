@@ -16,15 +16,15 @@ from furrow.sources.tables import read_table
 
 _NUMERIC_JSON = "('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')"
 
-# Valid lines of known feed directories decoded into typed readings.
-DECODE_READINGS_SQL = f"""
+# Lines of known feed directories with their decoded fields (shared by the statements below).
+_DECODED_LINES_SQL = f"""
 WITH c AS (
   SELECT l.path, l.line_no, l.modified_at, l.line, f.feed AS source
   FROM feed_lines l JOIN feed_catalog f ON split_part(l.path, '/', 1) = f.directory
 ), p AS (
   SELECT * FROM c WHERE json_valid(line)
 ), x AS (
-  SELECT path, line_no, modified_at, source,
+  SELECT path, line_no, modified_at, source, line,
     CASE WHEN json_type(line, '$.id') IN {_NUMERIC_JSON}
          THEN json_extract_string(line, '$.id') END AS code,
     CASE WHEN json_type(line, '$.desc') IN {_NUMERIC_JSON}
@@ -44,12 +44,27 @@ WITH c AS (
   SELECT *, CASE WHEN regexp_full_match(ts_text, '[+-]?[0-9]+')
                  THEN TRY_CAST(ts_text AS BIGINT) END AS ts_ms
   FROM x
-)
+), v AS (
+  SELECT * FROM t
+  WHERE code IS NOT NULL AND ts_ms BETWEEN -62135596800000 AND 253402300799999
+    AND data_ok AND key IS NOT NULL AND value IS NOT NULL
+)"""
+
+# Valid lines of known feed directories decoded into typed readings.
+DECODE_READINGS_SQL = _DECODED_LINES_SQL + """
 SELECT path, line_no, modified_at, source, code, description, key, value, ts_ms,
        epoch_ms(ts_ms) AS event_time
-FROM t
-WHERE code IS NOT NULL AND ts_ms BETWEEN -62135596800000 AND 253402300799999
-  AND data_ok AND key IS NOT NULL AND value IS NOT NULL"""
+FROM v"""
+
+# Valid lines with two or more measurements: the first kept, the other keys listed.
+FIRST_MEASUREMENT_SQL = _DECODED_LINES_SQL + f"""
+SELECT path, line_no, source, code,
+       CAST(json_array_length(line, '$.data') AS INTEGER) AS measurements, key, value,
+       list_transform(range(1, CAST(json_array_length(line, '$.data') AS BIGINT)),
+         lambda i: CASE WHEN json_type(line, '$.data[' || i || '].key') IN {_NUMERIC_JSON}
+                        THEN json_extract_string(line, '$.data[' || i || '].key') END)
+         AS dropped_keys
+FROM v WHERE json_array_length(line, '$.data') >= 2"""
 
 # Invalid lines of known feed directories with the first failing check.
 QUARANTINE_LINES_SQL = f"""

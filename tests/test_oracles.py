@@ -18,6 +18,7 @@ CASES = [
     (ingest.assign_event_time, ingest.ASSIGN_EVENT_TIME_SQL),
     (ingest.assign_windows, ingest.ASSIGN_WINDOWS_SQL),
     (ingest.feed_key_mismatch, ingest.FEED_KEY_MISMATCH_SQL),
+    (ingest.first_measurement, ingest.FIRST_MEASUREMENT_SQL),
     (output.encode_decode_roundtrip, output.ENCODE_DECODE_ROUNDTRIP_SQL),
     (alignment.hourly_alignment_rollup, alignment.HOURLY_ALIGNMENT_ROLLUP_SQL),
     (alignment.unit_window_counts, alignment.UNIT_WINDOW_COUNTS_SQL),
