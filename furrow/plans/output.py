@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import align, averages, decode
 from furrow.plans import inputs
+from furrow.plans.alignment import _AVERAGES_SQL, _SEVEN
 from furrow.session import new_run_dir
 from furrow.sinks import files
 
@@ -16,6 +17,58 @@ ENCODE_DECODE_ROUNDTRIP_SQL = """
 SELECT seq, source, code, description, key, value, ts_ms FROM readings WHERE value IS NOT NULL"""
 
 
+def _double_text_sql(x: str) -> str:
+    """DuckDB text of a double as the records print it, for 0 and magnitudes in
+    [1e-3, 1e7); outside that range the statement yields null, so a comparison fails."""
+    return (f"CASE WHEN {x} IS NULL THEN 'null' "
+            f"WHEN lower(CAST({x} AS VARCHAR)) = 'nan' THEN 'NaN' "
+            f"WHEN {x} = 0 THEN '0.0' "
+            f"WHEN abs({x}) >= 0.001 AND abs({x}) < 10000000 THEN CAST({x} AS VARCHAR) END")
+
+
+def _pair_sql(key: str, value: str) -> str:
+    return f"'(' || coalesce({key}, 'null') || ',' || {_double_text_sql(value)} || ')'"
+
+
+def _record_sql(pairs: str, desc: str, ts: str) -> str:
+    quote = "''"
+    return (f"'DeviceMsg{{code={quote}' || code || '{quote}, data=[' || {pairs} || "
+            f"'], desc={quote}' || coalesce({desc}, 'null') || '{quote}, timestamp=' || "
+            f"CAST({ts} AS VARCHAR) || '}}'")
+
+
+_FEED_PAIRS_SQL = " || ', ' || ".join(
+    _pair_sql(f"max(key) FILTER (WHERE source = '{f}')",
+              f"max(value) FILTER (WHERE source = '{f}')") for f in _SEVEN)
+
+# Each complete unit-window as its one-line text record.
+RENDER_LINES_SQL = _AVERAGES_SQL + """
+SELECT code, epoch_ms(ws) AS window_start,
+       """ + _record_sql(_FEED_PAIRS_SQL,
+                         "max(description) FILTER (WHERE source = 'air_pressure')",
+                         "max(ts_ms)") + """ AS line
+FROM a WHERE source IN (""" + ", ".join(f"'{f}'" for f in _SEVEN) + """)
+GROUP BY code, ws
+HAVING count(DISTINCT source) = 7"""
+
+# Every per-feed window average as the tap prints it.
+CONSOLE_TAP_SQL = _AVERAGES_SQL + """
+SELECT source, code, epoch_ms(ws) AS window_start,
+       '--- Agregate: ' || """ + _record_sql(_pair_sql("key", "value"), "description",
+                                             "ts_ms") + """ AS line
+FROM a"""
+
+# The text sink reads back exactly the rendered lines.
+TEXT_SINK_SQL = "SELECT line FROM (" + RENDER_LINES_SQL + ") r"
+
+# The rendered lines with the UTC hour of their window.
+BUCKETED_SINK_SQL = ("SELECT strftime(window_start, '%Y-%m-%d--%H') AS bucket, line FROM ("
+                     + RENDER_LINES_SQL + ") r")
+
+# After the second write only unit_0's lines remain.
+REPLACE_OUTPUT_SQL = "SELECT line FROM (" + RENDER_LINES_SQL + ") r WHERE code = 'unit_0'"
+
+
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = inputs.catalog(spark, data_dir).unit_feeds
     return align.aligned_summary(inputs.readings(spark, data_dir), feeds)

@@ -20,6 +20,11 @@ CASES = [
     (ingest.feed_key_mismatch, ingest.FEED_KEY_MISMATCH_SQL),
     (ingest.first_measurement, ingest.FIRST_MEASUREMENT_SQL),
     (output.encode_decode_roundtrip, output.ENCODE_DECODE_ROUNDTRIP_SQL),
+    (output.render_lines, output.RENDER_LINES_SQL),
+    (output.console_tap, output.CONSOLE_TAP_SQL),
+    (output.text_sink, output.TEXT_SINK_SQL),
+    (output.bucketed_sink, output.BUCKETED_SINK_SQL),
+    (output.replace_output, output.REPLACE_OUTPUT_SQL),
     (alignment.hourly_alignment_rollup, alignment.HOURLY_ALIGNMENT_ROLLUP_SQL),
     (alignment.unit_window_counts, alignment.UNIT_WINDOW_COUNTS_SQL),
     (alignment.unit_feed_dropouts, alignment.UNIT_FEED_DROPOUTS_SQL),
