@@ -69,6 +69,27 @@ BUCKETED_SINK_SQL = ("SELECT strftime(window_start, '%Y-%m-%d--%H') AS bucket, l
 REPLACE_OUTPUT_SQL = "SELECT line FROM (" + RENDER_LINES_SQL + ") r WHERE code = 'unit_0'"
 
 
+def _wire_number_sql(x: str) -> str:
+    """DuckDB wire text of a value: whole numbers without a fraction, else as printed."""
+    return (f"CASE WHEN {x} IS NULL THEN 'null' "
+            f"WHEN lower(CAST({x} AS VARCHAR)) = 'nan' THEN '\"NaN\"' "
+            f"WHEN abs({x}) < 1e15 AND {x} = floor({x}) AND CAST({x} AS VARCHAR) != '-0.0' "
+            f"THEN '\"' || CAST(CAST({x} AS BIGINT) AS VARCHAR) || '\"' "
+            f"ELSE '\"' || ({_double_text_sql(x)}) || '\"' END")
+
+
+# Each reading as a wire JSON line.
+ENCODE_READINGS_SQL = """
+SELECT seq, '{"id":' || to_json(code) || ',"desc":' || coalesce(CAST(to_json(description) AS VARCHAR), 'null')
+       || ',"data":[{"key":' || to_json(key) || ',"value":' || """ + _wire_number_sql("value") + """
+       || '}],"timestamp":"' || CAST(ts_ms AS VARCHAR) || '"}' AS line
+FROM readings"""
+
+# The exported lines of readings with a value, with their feed folder.
+EXPORT_FEEDS_SQL = ("SELECT r.source, e.line FROM readings r JOIN (" + ENCODE_READINGS_SQL
+                    + ") e USING (seq) WHERE r.value IS NOT NULL")
+
+
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = inputs.catalog(spark, data_dir).unit_feeds
     return align.aligned_summary(inputs.readings(spark, data_dir), feeds)

@@ -21,6 +21,8 @@ CASES = [
     (ingest.first_measurement, ingest.FIRST_MEASUREMENT_SQL),
     (output.encode_decode_roundtrip, output.ENCODE_DECODE_ROUNDTRIP_SQL),
     (output.render_lines, output.RENDER_LINES_SQL),
+    (output.encode_readings, output.ENCODE_READINGS_SQL),
+    (output.export_feeds, output.EXPORT_FEEDS_SQL),
     (output.console_tap, output.CONSOLE_TAP_SQL),
     (output.text_sink, output.TEXT_SINK_SQL),
     (output.bucketed_sink, output.BUCKETED_SINK_SQL),
