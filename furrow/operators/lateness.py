@@ -7,7 +7,7 @@ arrival time on record, that decision can be replayed exactly in batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.time import LATENESS_MS, WINDOW_MS, floor_to, ms_to_timestamp, on_time
@@ -56,7 +56,8 @@ LAG_BANDS = [
 ]
 
 
-def lag_band(lag_ms) -> "F.Column":
+def lag_band(lag_ms: Column) -> Column:
+    """Name of the lag band holding ``lag_ms``."""
     expr = F.when(lag_ms >= LAG_BANDS[-1][1], F.lit(LAG_BANDS[-1][0]))
     for name, lower in reversed(LAG_BANDS[1:-1]):
         expr = expr.when(lag_ms >= lower, F.lit(name))
@@ -71,7 +72,8 @@ def arrival_profile(readings: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("readings"), F.max("lag_ms").alias("max_lag_ms"))
 
 
-def window_start_column(size_ms: int = WINDOW_MS):
+def window_start_column(size_ms: int = WINDOW_MS) -> Column:
+    """``window_start`` timestamp of the tumbling window of ``ts_ms``."""
     return ms_to_timestamp(floor_to("ts_ms", size_ms)).alias("window_start")
 
 
