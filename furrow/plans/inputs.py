@@ -9,6 +9,7 @@ from furrow.sources.tables import read_table, spread
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings of a data folder."""
     return read_table(spark, data_dir, "readings")
 
 
@@ -18,8 +19,10 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partial window accumulators of a data folder."""
     return read_table(spark, data_dir, "window_partials")
 
 
 def catalog(spark: SparkSession, data_dir: str) -> FeedCatalog:
+    """The feed catalog of a data folder, read to the driver after its size check."""
     return load_catalog(read_table(spark, data_dir, "feed_catalog"))

@@ -16,6 +16,9 @@ MAX_INLINE_FEEDS = 10_000
 
 @dataclass(frozen=True)
 class Feed:
+    """One catalog row: feed name, its directory and payload key, its place in an
+    aligned record (None for feeds outside the alignment) and nominal range."""
+
     feed: str
     directory: str
     key: str
