@@ -30,9 +30,13 @@ def small_dir(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    # A small copy of the tables with nulls, repeated rows and repeated keys.
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    # A small copy of the tables with nulls, repeated rows and repeated keys,
+    # beside the scale folders.
+    for candidate in (os.path.join(data_root, "odd"),
+                      os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")):
+        if os.path.isdir(candidate):
+            return candidate
+    pytest.skip("no odd tables next to the scale folders")
 
 
 @pytest.fixture()
