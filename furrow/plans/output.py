@@ -154,5 +154,5 @@ def encode_decode_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings exported as wire lines in one folder per feed, read back with the folder."""
     out = new_run_dir(spark, "export_feeds")
-    files.export_feeds(inputs.readings(spark, data_dir), out)
+    files.export_feeds(inputs.readings(spark, data_dir), out, mode="overwrite")
     return files.read_lines(spark, out, ["source"]).select("source", "line")

@@ -69,11 +69,11 @@ def encode_readings(readings: DataFrame) -> DataFrame:
         F.col("code"), F.col("description"), F.col("key"), F.col("value"), F.col("ts_ms")))
 
 
-def export_feeds(readings: DataFrame, root: str, mode: str = "overwrite") -> None:
+def export_feeds(readings: DataFrame, root: str, mode: str = "errorifexists") -> None:
     """Write readings with a value as wire lines, one ``source=<feed>`` folder per feed.
 
-    Each folder can be read back as a feed directory. The default replaces an
-    earlier export under ``root``.
+    Each folder can be read back as a feed directory. ``mode="overwrite"``
+    replaces an earlier export under ``root``.
     """
     encoded = encode_readings(readings.where(F.col("value").isNotNull()))
     encoded.select("line", "source").write.mode(mode).partitionBy("source").text(root)
