@@ -224,3 +224,29 @@ def test_last_arrival_follows_arrival_not_event_time(spark):
     r = averages.last_arrival(df).collect()[0]
     assert (r.description, r.ts_ms, r.arrival_ms, r.seq) == ("late", 100, 20, 2)
     assert averages.window_average(df).collect()[0].description == "early"
+
+
+def test_dropout_runs(spark):
+    from furrow.operators.dropouts import feed_dropouts
+
+    # Unit u reports in windows 0..5 on feed a; feed b is silent in windows 1, 2 and 4.
+    rows = [("a", "u", "d", "a", 1.0, w * 2000) for w in range(6)]
+    rows += [("b", "u", "d", "b", 1.0, w * 2000) for w in (0, 3, 5)]
+    got = sorted((r.feed, int(r.first_window_start.timestamp()), int(r.last_window_end.timestamp()),
+                  r.windows) for r in feed_dropouts(readings_df(spark, rows), ["a", "b"]).collect())
+    assert got == [("b", 2, 6, 2), ("b", 8, 10, 1)]
+
+
+def test_lateness_losses(spark):
+    from furrow.operators.lateness import lateness_losses
+
+    feeds = ["a", "b"]
+    # (source, code, desc, key, value, ts, arrival, seq): window [0, 2000) closes
+    # for arrivals from 2499 on.
+    rows = [("a", "u1", "d", "a", 1.0, 100, 200, 1), ("b", "u1", "d", "b", 2.0, 100, 3000, 2),
+            ("a", "u2", "d", "a", 1.0, 100, 200, 3), ("a", "u2", "d", "a", 3.0, 150, 2600, 4),
+            ("b", "u2", "d", "b", 2.0, 100, 200, 5),
+            ("a", "u3", "d", "a", 1.0, 100, 200, 6), ("b", "u3", "d", "b", 2.0, 100, 200, 7)]
+    got = sorted((r.code, r.status, r.late_readings)
+                 for r in lateness_losses(readings_df(spark, rows), feeds).collect())
+    assert got == [("u1", "dropped", 1), ("u2", "changed", 1)]
