@@ -135,3 +135,24 @@ def test_split_covers_every_line_of_known_feeds(spark, request, which, scratch):
     known = decode.tag_feed(lines, catalog).count()
     assert readings.count() + quarantined.count() == known
     assert rows_of(readings) == rows_of(decode.decode_lines(lines, catalog, on_error="drop"))
+
+
+def test_assign_windows_other_sizes(spark, small_dir):
+    from furrow.plans import ingest
+
+    rows = ingest.assign_windows(spark, small_dir, size_ms=5000).collect()
+    assert rows
+    for r in rows:
+        start = round(r.window_start.timestamp() * 1000)
+        end = round(r.window_end.timestamp() * 1000)
+        assert start <= r.ts_ms < end and end - start == 5000 and start % 5000 == 0
+
+
+def test_ingest_feeds_includes_listed_planter_feeds(spark, small_dir):
+    from furrow.plans import ingest
+
+    default = ingest.ingest_feeds(spark, small_dir)
+    listed = ingest.ingest_feeds(spark, small_dir, feeds=["planter_speed"])
+    assert default.where(F.col("source").startswith("planter")).count() == 0
+    assert {r.source for r in listed.select("source").distinct().collect()} == {"planter_speed"}
+    assert listed.where(~F.col("path").startswith("raw_planter_speed_data/")).count() == 0
