@@ -156,3 +156,16 @@ def test_ingest_feeds_includes_listed_planter_feeds(spark, small_dir):
     assert default.where(F.col("source").startswith("planter")).count() == 0
     assert {r.source for r in listed.select("source").distinct().collect()} == {"planter_speed"}
     assert listed.where(~F.col("path").startswith("raw_planter_speed_data/")).count() == 0
+
+
+def test_strict_run_fails_and_writes_nothing(spark, small_dir, scratch):
+    import os
+
+    from furrow.plans import ingest
+
+    with pytest.raises(Exception, match="invalid feed line"):
+        ingest.reject_malformed(spark, small_dir).write.parquet(scratch)
+    assert not os.path.exists(os.path.join(scratch, "_SUCCESS"))
+    leftovers = [f for f in os.listdir(scratch) if f.endswith(".parquet")] \
+        if os.path.isdir(scratch) else []
+    assert leftovers == []
