@@ -250,3 +250,20 @@ def test_lateness_losses(spark):
     got = sorted((r.code, r.status, r.late_readings)
                  for r in lateness_losses(readings_df(spark, rows), feeds).collect())
     assert got == [("u1", "dropped", 1), ("u2", "changed", 1)]
+
+
+def test_arrival_gaps(spark):
+    from furrow.operators.lines import arrival_gaps
+
+    minute = 60_000
+    base = 1_776_000_000_000 - 1_776_000_000_000 % minute
+    # Lines made up for the test: the air pressure directory lands in minutes
+    # 0, 1 and 5 (silent 2-4); an unknown directory is ignored.
+    rows = [(f"raw_unit_air_pressure/f{m}.json", 1, "{}", base + m * minute + 7) for m in (0, 1, 5)]
+    rows.append(("elsewhere/x.json", 1, "{}", base + 3 * minute))
+    lines = spark.createDataFrame(rows, "path string, line_no int, line string, ms long") \
+        .select("path", "line_no", "line", F.timestamp_millis("ms").alias("modified_at"))
+    got = [(r.feed, round(r.silent_from.timestamp() * 1000) - base,
+            round(r.silent_until.timestamp() * 1000) - base, r.silent_buckets)
+           for r in arrival_gaps(lines, CATALOG).collect()]
+    assert got == [("air_pressure", 2 * minute, 5 * minute, 3)]
