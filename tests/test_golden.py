@@ -267,3 +267,12 @@ def test_arrival_gaps(spark):
             round(r.silent_until.timestamp() * 1000) - base, r.silent_buckets)
            for r in arrival_gaps(lines, CATALOG).collect()]
     assert got == [("air_pressure", 2 * minute, 5 * minute, 3)]
+
+
+def test_top_codes_break_ties_by_code(spark):
+    from furrow.operators.profiles import top_codes
+
+    rows = [("s", c, "d", "k", 1.0, i) for i, c in enumerate(["b", "a", "c", "a", "b", "z"])]
+    got = [(r.rank, r.code, r.readings, round(r.share, 4))
+           for r in top_codes(readings_df(spark, rows), 3).orderBy("rank").collect()]
+    assert got == [(1, "a", 2, 0.3333), (2, "b", 2, 0.3333), (3, "c", 1, 0.1667)]
