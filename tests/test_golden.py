@@ -276,3 +276,10 @@ def test_top_codes_break_ties_by_code(spark):
     got = [(r.rank, r.code, r.readings, round(r.share, 4))
            for r in top_codes(readings_df(spark, rows), 3).orderBy("rank").collect()]
     assert got == [(1, "a", 2, 0.3333), (2, "b", 2, 0.3333), (3, "c", 1, 0.1667)]
+
+
+def test_window_join_of_a_feed_with_itself(spark):
+    df = readings_df(spark, [("l", "u", "d", "k", 1.0, 0), ("l", "u", "e", "k", 3.0, 5)])
+    r = align.window_join(df, "l", "l").collect()[0]
+    assert [(p.key, p.value) for p in r.data] == [("k", 2.0), ("k", 2.0)]
+    assert (r.description, r.ts_ms) == ("e", 5)
