@@ -231,6 +231,10 @@ def _listed(spans: Column) -> Column:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts, a digest of the strict spans, and all spans."""
     strict = F.filter("spans", lambda s: s["strict"])
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return find_personal_data(table(spark, data_dir, "documents")).select(
-        "doc_id", *(F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS),
+        "doc_id", *(number(k) for k in KINDS),
         F.sha2(_listed(strict), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -52,3 +53,16 @@ def test_masks_and_odd_rows(docs_of):
     assert got[200] == (None, None) and got[201] == ("", 0) and got[None] == ("<EMAIL>", 7)
     assert pd_ops.find_personal_data(docs.limit(0)).count() == 0
     assert pd_ops.mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_job_reports_the_plain_patterns(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = pd_ops.personal_data_spans(spark, folder).collect()
+    assert {r.doc_id for r in rows} == set(texts)
+    for r in rows:
+        want = plain(texts[r.doc_id] or "")
+        listed = ",".join(f"{k}:{a}:{b}" for k, a, b in want)
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(filter(None, listed.split(","))) <= set(r.spans.split(","))
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in want) for k in PLAIN]
