@@ -14,10 +14,12 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,45 +196,54 @@ class ItemIndex:
         return out
 
 
-def _found(index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _found(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         each = [(doc, *leak) for doc, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist())
                 for leak in index.value.leaks(text)]
         yield batch(_LEAK, **dict(zip(_LEAK.names, map(list, zip(*each)))) if each else dict.fromkeys(_LEAK.names, []))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per document and test item it holds: score, overlap of question and of answer.
+def indexes(items: DataFrame) -> list[Broadcast]:
+    """Indexes of all items, each of about ``ITEMS_PER_INDEX``, sent to the executors.
 
     ``items`` has item_id and text, and may have an ``answer``; without one, the last sentence
-    of the text is taken as the answer. Every whole text is searched where it lies, without a
-    shuffle. Null or wordless texts and items match nothing; an empty table of either kind
-    gives an empty result. Ids may be null or repeated: each row is searched on its own, and
-    items that share an id are reported each. Further columns are ignored.
+    of the text is taken as the answer. Null and wordless items match nothing.
     """
-    spark = docs.sparkSession
     answer = F.col("answer").cast("string") if "answer" in items.columns else F.lit(None).cast("string")
     rows = items.where("text IS NOT NULL").select("item_id", "text", answer.alias("answer"))
     passes = max(1, -(-rows.count() // ITEMS_PER_INDEX))
+    parts = (rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text")
+             for k in range(passes))
+    return [items.sparkSession.sparkContext.broadcast(ItemIndex(
+        (r.item_id, *((r.text, r.answer) if r.answer else question_and_answer(r.text)))
+        for r in part.toLocalIterator())) for part in parts]
+
+
+def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per document and test item it holds: score, overlap of question and of answer.
+
+    See ``indexes`` for the items. Every whole text is searched where it lies, without a
+    shuffle. Null and wordless texts match nothing; an empty table of either kind gives an
+    empty result. Ids may be null or repeated: each row is searched on its own, and items that
+    share an id are reported each. Further columns are ignored.
+    """
     texts = docs.where("text IS NOT NULL").select("doc_id", "text")
-    found = None
-    for k in range(passes):
-        own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text")
-        index = spark.sparkContext.broadcast(ItemIndex(
-            (r.item_id, *((r.text, r.answer) if r.answer else question_and_answer(r.text))) for r in own.toLocalIterator()))
-        part = texts.mapInArrow(lambda batches, index=index: _found(index, batches), _LEAK_DDL)
-        found = part if found is None else found.unionByName(part)
-    return found
+    return reduce(DataFrame.unionByName, (texts.mapInArrow(lambda rows, index=index: _found(index, rows), _LEAK_DDL)
+                                          for index in indexes(items)))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text holds no test item, with their columns unchanged.
 
-    Rows without an id are judged by their text like all others.
+    Null texts stay.
     """
-    numbered = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("doc_id"), "text")
-    leaked = find_leaks(numbered, items).select("doc_id").distinct()
-    return numbered.join(leaked, "doc_id", "left_anti").select("row.*")
+    for index in indexes(items):
+        @F.arrow_udf("boolean")
+        def clean(text: pa.Array, index=index) -> pa.Array:
+            return pa.array([not index.value.leaks(t or "") for t in text.to_pylist()], pa.bool_())
+
+        docs = docs.where(clean("text"))
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.stretches import cut
-from furrow.llm.texts import batch, saved
+from furrow.llm.texts import batch, saved, whole_groups
 
 _STRETCH = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()),
                       ("anchor", pa.int64()), ("body", pa.int64())])
@@ -35,8 +35,6 @@ _OPEN = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.
 _SPAN = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.int64())])
 _DDL = {"anchor": "anchor long", "doc_id": "doc_id long", "start": "start long",
         "windows": "windows long", "body": "body long", "tokens": "tokens binary"}
-# Tokens of open stretches that a task compares in one go, unless one anchor has more.
-GROUP_BYTES = 12 << 20
 
 
 class Unit(Protocol):
@@ -128,29 +126,11 @@ def _open(unit: Unit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                     start=start, windows=windows, tokens=out)
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables of rows in order of anchor, never parting the rows of one anchor."""
-    held, size = [], 0
-    for rows in batches:
-        held.append(rows)
-        size += rows.nbytes
-        if size >= GROUP_BYTES:
-            both = pa.Table.from_batches(held)
-            anchor = both.column("anchor").to_numpy()
-            last = int(np.searchsorted(anchor, anchor[-1]))
-            if last:
-                yield both.slice(0, last)
-                held = both.slice(last).to_batches()
-                size = sum(b.get_total_buffer_size() * b.num_rows // max(1, rows.num_rows) for b in held)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 Index = Callable[[list[bytes], np.ndarray, np.ndarray], np.ndarray]
 
 
 def _compared(index: Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _groups(batches):
+    for rows in whole_groups(batches, "anchor"):
         # A row of the table that stands there twice is one text, not a repeat of itself.
         each = {(d, s, t): w for d, s, w, t in zip(*(rows.column(n).to_pylist() for n in (*_SPAN.names, "tokens")))}
         doc, start = (np.array([k[i] for k in each], np.int64) for i in (0, 1))

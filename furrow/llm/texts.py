@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -45,6 +47,22 @@ def batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
         schema=schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: int = 12 << 20) -> Iterator[pa.Table]:
+    """Tables of about ``size`` bytes from rows ordered by ``key``, never parting the rows of one key."""
+    held = None
+    for rows in batches:
+        own = pa.Table.from_batches([rows])
+        held = own if held is None else pa.concat_tables([held, own])
+        if held.nbytes >= size:
+            keys = held.column(key).to_numpy()
+            last = int(np.flatnonzero(keys != keys[-1]).max(initial=-1)) + 1
+            if last:
+                yield held.slice(0, last)
+                held = held.slice(last)
+    if held is not None and held.num_rows:
+        yield held
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """The rows written to a fresh shared folder and read back.
 

@@ -15,7 +15,7 @@ def items(spark):
                                   (3, None), (4, "")], "item_id long, text string")
 
 
-def test_finds_items_whole_and_edited_but_no_near_misses(spark, docs_of, items):
+def test_finds_items_whole_and_edited_but_no_near_misses(docs_of, items, monkeypatch):
     filler = " ".join(f"word{k}" for k in range(300))
     docs = docs_of([(1, f"{filler} {ITEM.upper()} {filler}"), (2, filler), (3, None), (4, ""),
                     (5, "Which river flows through the old town?"), (5, ITEM), (None, ITEM),
@@ -27,6 +27,8 @@ def test_finds_items_whole_and_edited_but_no_near_misses(spark, docs_of, items):
     kept = d.without_leaks(docs.withColumn("item_id", docs.doc_id), items)
     assert kept.columns == [*docs.columns, "item_id"]
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [2, 3, 4, 5]
+    monkeypatch.setattr(d, "ITEMS_PER_INDEX", 1)
+    assert d.find_leaks(docs, items).count() == 4 and d.without_leaks(docs, items).count() == 4
 
 
 def test_retrieval_equals_scoring_every_item():
