@@ -20,7 +20,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.stretches import word_grams
@@ -219,6 +219,13 @@ def indexes(items: DataFrame) -> list[Broadcast]:
         for r in part.toLocalIterator())) for part in parts]
 
 
+def _clean(index: Broadcast) -> Column:
+    @F.arrow_udf("boolean")
+    def clean(text: pa.Array) -> pa.Array:
+        return pa.array([not index.value.leaks(t or "") for t in text.to_pylist()], pa.bool_())
+    return clean("text")
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document and test item it holds: score, overlap of question and of answer.
 
@@ -237,13 +244,7 @@ def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Null texts stay.
     """
-    for index in indexes(items):
-        @F.arrow_udf("boolean")
-        def clean(text: pa.Array, index=index) -> pa.Array:
-            return pa.array([not index.value.leaks(t or "") for t in text.to_pylist()], pa.bool_())
-
-        docs = docs.where(clean("text"))
-    return docs
+    return reduce(lambda rows, index: rows.where(_clean(index)), indexes(items), docs)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
