@@ -21,10 +21,13 @@ def components(links: DataFrame) -> DataFrame:
         least = edges.groupBy(F.col(key).alias("hub")).agg(F.least(F.min(other), F.first(key)).alias("least"))
         return edges.join(least, F.col(key) == F.col("hub")).select(F.col(key).alias("hub"), F.col(other).alias("leaf"), "least")
 
+    def state(edges: DataFrame):
+        return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
     edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                   "links")
-    before = None
-    while True:
+    now, before = state(edges), None
+    while now != before:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = around(both, "a", "b").where("leaf > hub").select(F.col("leaf").alias("a"), F.col("least").alias("b"))
         # Now b < a throughout: the smaller neighbours of a node, and the node itself, go to the smallest.
@@ -33,9 +36,6 @@ def components(links: DataFrame) -> DataFrame:
         edges = saved(small.select(F.col("leaf").alias("a"), F.col("least").alias("b"))
                       .unionByName(small.select(F.col("hub").alias("a"), F.col("least").alias("b")))
                       .where("a <> b").distinct(), "links-small")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+        now, before = state(edges), now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
