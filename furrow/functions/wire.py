@@ -29,7 +29,10 @@ MIN_TS_MS = -62_135_596_800_000
 MAX_TS_MS = 253_402_300_799_999
 
 # Variant type names of JSON numbers (DECIMAL carries its precision).
-_INTEGRAL_AND_FLOAT = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
+_INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+_INTEGRAL_AND_FLOAT = [*_INTEGRAL, "DOUBLE", "FLOAT"]
+# White space that JSON allows before a value.
+_JSON_SPACE = " \t\n\r"
 # White space trimmed from numeric text: space, tab, newline, vertical tab,
 # form feed, carriage return.
 _WHITE_SPACE = " \t\n\u000b\f\r"
@@ -53,29 +56,36 @@ def _type_of(v: Column, path: str) -> Column:
 
 
 def parse(line: Column | str) -> Column:
-    """Parse a line into a VARIANT; null when it is not JSON."""
+    """Parse a line into a VARIANT: an array of the line's value and a closing 0.
+
+    The parser ignores what follows a complete value; inside an array, text after the
+    line's object breaks the array or moves the 0. Null when that is not JSON.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    return F.try_parse_json(c)
+    return F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
 
 
-def raw_fields(v: Column) -> Column:
+def raw_fields(v: Column, line: Column | str) -> Column:
     """The JSON type and text of each field the decoder looks at, as one struct.
 
-    Each field is looked up once; ``decoded_fields`` turns these into typed
-    values and a reason.
+    ``v`` is the parsed ``line``, which must be one JSON object and nothing else. Each
+    field is looked up once; ``decoded_fields`` turns these into typed values and a reason.
     """
+    one_object = (F.startswith(F.ltrim(line, F.lit(_JSON_SPACE)), F.lit("{"))
+                  & F.try_variant_get(v, "$[1]", "int").eqNullSafe(F.lit(0)) & _at(v, "$[2]").isNull())
+
     def kind_and_text(path: str, name: str) -> list[Column]:
         return [_type_of(v, path).alias(f"{name}_kind"),
                 F.variant_get(v, path, "string").alias(f"{name}_text")]
 
     return F.struct(
-        v.isNotNull().alias("parsed"),
-        *kind_and_text("$.id", "id"),
-        *kind_and_text("$.desc", "desc"),
-        *kind_and_text("$.timestamp", "ts"),
-        _at(v, "$.data[0]").isNotNull().alias("has_first"),
-        *kind_and_text("$.data[0].key", "key"),
-        *kind_and_text("$.data[0].value", "value"),
+        F.coalesce(one_object, F.lit(False)).alias("parsed"),
+        *kind_and_text("$[0].id", "id"),
+        *kind_and_text("$[0].desc", "desc"),
+        *kind_and_text("$[0].timestamp", "ts"),
+        _at(v, "$[0].data[0]").isNotNull().alias("has_first"),
+        *kind_and_text("$[0].data[0].key", "key"),
+        *kind_and_text("$[0].data[0].value", "value"),
     )
 
 
@@ -89,7 +99,8 @@ def typed_fields(raw: Column) -> Column:
     Text fields are kept exactly; the timestamp and value are parsed from
     their trimmed text. A field that is not a JSON string or number is null.
     """
-    ts_text = _trim_ws(_scalar(raw, "ts"))
+    # A number such as 5.0 loses its fraction when parsed, so its type tells whether it is whole.
+    ts_text = _trim_ws(F.when(raw["ts_kind"].isin("STRING", *_INTEGRAL), raw["ts_text"]))
     return F.struct(
         raw["parsed"].alias("parsed"),
         raw["has_first"].alias("has_first"),
@@ -104,7 +115,7 @@ def typed_fields(raw: Column) -> Column:
 def decoded_fields(typed: Column) -> dict[str, Column]:
     """Decoded columns of a line from its ``typed_fields``, and why it is invalid.
 
-    Rules: the line parses as JSON; ``id`` and ``timestamp`` are strings or
+    Rules: the line is one JSON object; ``id`` and ``timestamp`` are strings or
     numbers; the timestamp's trimmed text is a whole number of epoch
     milliseconds within years 1 to 9999; ``data`` is a non-empty array whose
     first element has a key and a value, the value's trimmed text parsing as a
@@ -130,7 +141,7 @@ def decoded_fields(typed: Column) -> dict[str, Column]:
 
 def measurements(v: Column) -> Column:
     """All measurements of ``data`` as an array of VARIANT (null if not an array)."""
-    return F.try_variant_get(v, "$.data", "array<variant>")
+    return F.try_variant_get(v, "$[0].data", "array<variant>")
 
 
 def measurement_keys(v: Column) -> Column:
@@ -144,13 +155,15 @@ def measurement_keys(v: Column) -> Column:
 def number_text(value: Column) -> Column:
     """Wire text of a double that reads back as the same double.
 
-    Whole numbers print without a fraction (``42``); other values use the
-    shortest round-trip form Spark prints (``87.5``, ``1.0E-4``, ``NaN``).
+    Whole numbers print all their digits and no fraction (``42``); other values use the
+    shortest round-trip form Spark prints (``87.5``, ``1.0E-4``, ``NaN``, ``-0.0``).
     """
     plain = value.cast("string")
-    small = F.abs(value) < 1e15
-    whole = F.when(small, (value == F.floor(value)) & (plain != "-0.0")).otherwise(F.lit(False))
-    return F.when(whole, value.cast("bigint").cast("string")).otherwise(plain)
+    short = F.regexp_extract(plain, r"^(-?[0-9]+)\.0$", 1)
+    # From 10^7 on Spark prints an exponent; whole numbers are written out instead.
+    long = (F.abs(value) >= 1e7) & (F.abs(value) < float("inf")) & (value == F.rint(value))
+    return (F.when(long, F.format_string("%.0f", value))
+            .when((short != "") & (plain != "-0.0"), short).otherwise(plain))
 
 
 def encode(code: Column, description: Column, key: Column, value: Column,

@@ -3,7 +3,7 @@
 The live job joins seven per-feed averages pairwise, six window joins deep.
 Each side has at most one row per unit and window, so the chain equals one
 aggregate grouped by (code, window) with a conditional mean per feed and a
-presence bit mask, partially aggregated before its shuffle, instead of seven
+presence flag, partially aggregated before its shuffle, instead of seven
 aggregations and six joins. The labels of the last reading are a maximum over
 strings, which Spark aggregates by sorting, so they are taken from the label
 feed's rows alone and joined back on (code, window). ``join_summaries``
@@ -22,18 +22,11 @@ from furrow.functions.time import WINDOW_MS, floor_to, ms_to_timestamp
 PAIR = "struct<key:string,value:double>"
 
 
-def _mask_bit(source: Column, feeds: list[str]) -> Column:
-    """1 << position of the row's feed among ``feeds``."""
-    branches = [(source == F.lit(f), F.lit(1 << i)) for i, f in enumerate(feeds)]
-    first, rest = branches[0], branches[1:]
-    return reduce(lambda acc, b: acc.when(*b), rest, F.when(*first))
-
-
 def _numeric_aggregates(feeds: list[str]) -> list[Column]:
     src = F.col("source")
     aggs = [F.avg(F.when(src == f, F.col("value"))).alias(f"_mean_{i}")
             for i, f in enumerate(feeds)]
-    aggs.append(F.bit_or(_mask_bit(src, feeds)).alias("_mask"))
+    aggs += [F.max(src == f).alias(f"_has_{i}") for i, f in enumerate(feeds)]
     aggs.append(F.max("ts_ms").alias("ts_ms"))
     aggs.append(F.count(F.lit(1)).alias("_rows"))
     return aggs
@@ -59,7 +52,7 @@ def feed_grid(readings: DataFrame, feeds: list[str], label_feed: str | None = No
     """Per (code, window) with a reading of ``feeds``: each feed's mean and presence.
 
     Columns: code, window_start_ms, ``_mean_<i>`` per feed position,
-    ``_mask`` (bit i set when feed i reported), ts_ms (greatest over the feeds),
+    ``_has_<i>`` (whether feed i reported), ts_ms (greatest over the feeds),
     ``_rows``, and unless ``with_label`` is off, ``_label`` (last reading of
     ``label_feed``) and, with ``with_keys``, ``_last_<i>`` per other feed.
 
@@ -93,8 +86,17 @@ def feed_grid(readings: DataFrame, feeds: list[str], label_feed: str | None = No
     return grid.join(label_rows, ["code", "window_start_ms"], "left")
 
 
-def _complete_mask(feeds: list[str]) -> int:
-    return (1 << len(feeds)) - 1
+def missing(i: int) -> Column:
+    """Whether feed ``i`` did not report in a row of ``feed_grid``."""
+    return ~F.coalesce(f"_has_{i}", F.lit(False))
+
+
+def _complete(feeds: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, (~missing(i) for i in range(len(feeds))))
+
+
+def _reporting(feeds: list[str]) -> Column:
+    return reduce(lambda a, b: a + b, ((~missing(i)).cast("int") for i in range(len(feeds))))
 
 
 def _data_pairs(feeds: list[str], label_feed: str) -> Column:
@@ -121,7 +123,7 @@ def align(readings: DataFrame, feeds: list[str], label_feed: str | None = None,
     grid = feed_grid(readings, feeds, label_feed, size_ms, with_keys=with_data,
                      event_time=event_time, keep_other_rows=keep_other_rows)
     if complete_only:
-        grid = grid.where(F.col("_mask") == _complete_mask(feeds))
+        grid = grid.where(_complete(feeds))
     cols = [
         "code",
         ms_to_timestamp("window_start_ms").alias("window_start"),
@@ -131,7 +133,7 @@ def align(readings: DataFrame, feeds: list[str], label_feed: str | None = None,
         "ts_ms",
     ]
     if not complete_only:
-        cols.append(F.bit_count("_mask").cast("int").alias("feeds_reporting"))
+        cols.append(_reporting(feeds).alias("feeds_reporting"))
     if with_data:
         cols.append(_data_pairs(feeds, label_feed).alias("data"))
     return grid.select(*cols)
@@ -157,7 +159,7 @@ def window_join(readings: DataFrame, left: str, right: str,
     """
     feeds = [left] if left == right else [left, right]
     grid = feed_grid(readings, feeds, left, size_ms, with_keys=True) \
-        .where(F.col("_mask") == _complete_mask(feeds))
+        .where(_complete(feeds))
     right_last = F.col("_label") if left == right else F.col("_last_1")
     right_mean = F.col("_mean_0") if left == right else F.col("_mean_1")
     return grid.select(
@@ -202,17 +204,17 @@ def window_coverage(readings: DataFrame, feeds: list[str],
                     size_ms: int = WINDOW_MS) -> DataFrame:
     """Per (code, window) with a reading of ``feeds``: rows, reporting feeds, missing feeds."""
     grid = feed_grid(readings, feeds, feeds[0], size_ms, with_label=False)
-    missing = F.filter(
-        F.array(*[F.when(F.col("_mask").bitwiseAND(1 << i) == 0, F.lit(f))
+    silent = F.filter(
+        F.array(*[F.when(missing(i), F.lit(f))
                   for i, f in enumerate(feeds)]),
         lambda name: name.isNotNull())
     return grid.select(
         "code",
         ms_to_timestamp("window_start_ms").alias("window_start"),
         F.col("_rows").alias("readings"),
-        F.bit_count("_mask").cast("int").alias("feeds_reporting"),
-        (F.col("_mask") == _complete_mask(feeds)).alias("complete"),
-        missing.alias("missing_feeds"),
+        _reporting(feeds).alias("feeds_reporting"),
+        (_complete(feeds)).alias("complete"),
+        silent.alias("missing_feeds"),
     )
 
 
@@ -220,11 +222,11 @@ def unit_coverage(readings: DataFrame, feeds: list[str],
                   size_ms: int = WINDOW_MS) -> DataFrame:
     """Per unit: active windows, complete windows, and the feed missing most often."""
     grid = feed_grid(readings, feeds, feeds[0], size_ms, with_label=False)
-    absent = [F.count(F.when(F.col("_mask").bitwiseAND(1 << i) == 0, 1)).alias(f"_absent_{i}")
+    absent = [F.count(F.when(missing(i), 1)).alias(f"_absent_{i}")
               for i in range(len(feeds))]
     per_unit = grid.groupBy("code").agg(
         F.count(F.lit(1)).alias("active_windows"),
-        F.count(F.when(F.col("_mask") == _complete_mask(feeds), 1)).alias("complete_windows"),
+        F.count(F.when(_complete(feeds), 1)).alias("complete_windows"),
         *absent)
     worst = F.greatest(*[F.struct(F.col(f"_absent_{i}").alias("n"), F.lit(-i).alias("p"),
                                   F.lit(f).alias("feed")) for i, f in enumerate(feeds)]) \

@@ -31,13 +31,11 @@ def tag_feed(lines: DataFrame, catalog: FeedCatalog,
              feeds: list[str] | None = None) -> DataFrame:
     """Add ``source`` (the feed of the line's directory), keeping known feeds only.
 
-    With ``feeds`` given, only lines of those feeds' directories are kept; the
-    filter is on ``path`` so Parquet can skip row groups.
+    With ``feeds`` given, only lines of those feeds' directories are kept.
     """
-    tagged = lines.withColumn("source", catalog.feed_of_directory(directory_of("path")))
-    if feeds is not None:
-        return tagged.where(F.col("source").isin(list(feeds)))
-    return tagged.where(F.col("source").isNotNull())
+    known = catalog.table.where(F.col("feed").isin(list(feeds))) if feeds is not None else catalog.table
+    directories = known.select(F.col("directory").alias("_directory"), F.col("feed").alias("source"))
+    return lines.join(directories, directory_of("path") == F.col("_directory")).drop("_directory")
 
 
 def evaluate_once(df: DataFrame, column: Column, name: str) -> DataFrame:
@@ -51,8 +49,10 @@ def evaluate_once(df: DataFrame, column: Column, name: str) -> DataFrame:
 
 
 def _decode(df: DataFrame, line: str) -> DataFrame:
+    # Repeated fields are allowed, as in the producers' own parser: the last one counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = evaluate_once(df, wire.parse(line), "_json")
-    raw = evaluate_once(parsed, wire.raw_fields(F.col("_json")), "_raw")
+    raw = evaluate_once(parsed, wire.raw_fields(F.col("_json"), line), "_raw")
     return evaluate_once(raw, wire.typed_fields(F.col("_raw")), "_typed")
 
 
@@ -121,7 +121,8 @@ def write_split(lines: DataFrame, catalog: FeedCatalog, out_dir: str,
     read the decoded readings instead of parsing again, and the written table
     cuts the lineage back to the raw lines.
     """
-    split(lines, catalog, feeds).write.mode(mode).partitionBy("outcome").parquet(out_dir)
+    split(lines, catalog, feeds).write.mode(mode).option("partitionOverwriteMode", "static") \
+        .partitionBy("outcome").parquet(out_dir)
 
 
 def split(lines: DataFrame, catalog: FeedCatalog,
@@ -164,10 +165,9 @@ def first_measurement(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
 
 def key_mismatch(readings: DataFrame, catalog: FeedCatalog) -> DataFrame:
     """Readings whose payload key is not exactly the key of their feed."""
-    expected = catalog.key_of_feed(F.col("source"))
-    return readings.select(
-        "path", "line_no", "source", "code", "key", expected.alias("expected_key"),
-        "value", "ts_ms",
+    expected = catalog.table.select(F.col("feed").alias("source"), F.col("key").alias("expected_key"))
+    return readings.join(expected, "source", "left").select(
+        "path", "line_no", "source", "code", "key", "expected_key", "value", "ts_ms",
     ).where(~F.col("key").eqNullSafe(F.col("expected_key")))
 
 

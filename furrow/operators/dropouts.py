@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.time import WINDOW_MS, ms_to_timestamp
-from furrow.operators.align import feed_grid
+from furrow.operators.align import feed_grid, missing as is_missing
 
 
 def feed_dropouts(readings: DataFrame, feeds: list[str], size_ms: int = WINDOW_MS,
@@ -20,13 +20,13 @@ def feed_dropouts(readings: DataFrame, feeds: list[str], size_ms: int = WINDOW_M
     same difference. Only the grid is ordered per unit, never the readings.
     """
     grid = feed_grid(readings, feeds, feeds[0], size_ms, with_label=False).select(
-        "code", "window_start_ms", "_mask")
+        "code", "window_start_ms", *[f"_has_{i}" for i in range(len(feeds))])
     active = grid.withColumn(
         "_active_no", F.row_number().over(Window.partitionBy("code").orderBy("window_start_ms")))
     missing = active.select(
         "code", "window_start_ms", "_active_no",
         F.explode(F.filter(
-            F.array(*[F.when(F.col("_mask").bitwiseAND(1 << i) == 0,
+            F.array(*[F.when(is_missing(i),
                              F.struct(F.lit(i).alias("position"), F.lit(f).alias("feed")))
                       for i, f in enumerate(feeds)]),
             lambda m: m.isNotNull())).alias("_missing"))

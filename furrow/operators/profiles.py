@@ -63,14 +63,12 @@ def value_histogram(readings: DataFrame, width: float = 10.0) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("readings"))
 
 
-def units_per_minute(readings: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def units_per_minute(readings: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per UTC minute: estimated distinct codes and exact row count.
 
     The estimate is a HyperLogLog sketch (``hll_sketch_agg``) merged across
     tasks, so memory per minute is fixed however many rows or units report.
-    With ``lg_config_k = 12`` the relative standard error is about 1.6 %, and
-    small counts are exact: the sketch keeps individual hashed codes until
-    about three thousand distinct ones.
+    With ``lg_config_k = 14`` the relative standard error is about 0.8 %.
     """
     minute = floor_to("ts_ms", MINUTE_MS)
     return readings.groupBy(minute.alias("_m")).agg(
@@ -121,10 +119,9 @@ def minute_rollup(readings: DataFrame) -> DataFrame:
 
 def out_of_range(readings: DataFrame, catalog: FeedCatalog) -> DataFrame:
     """Readings of known feeds whose value is NaN or outside the feed's nominal range."""
-    lo, hi = catalog.bounds_of_feed(F.col("source"))
     v = F.col("value")
-    flagged = readings.select("seq", "source", "code", "value",
-                              lo.alias("value_min"), hi.alias("value_max"))
+    bounds = catalog.table.select(F.col("feed").alias("source"), "value_min", "value_max")
+    flagged = readings.join(bounds, "source").select("seq", "source", "code", "value", "value_min", "value_max")
     reason = (F.when(F.isnan(v), F.lit("nan"))
               .when(v < F.col("value_min"), F.lit("below"))
               .when(v > F.col("value_max"), F.lit("above")))

@@ -39,7 +39,7 @@ def run_backfill(spark: SparkSession, lines: DataFrame, catalog: FeedCatalog,
     readings, _ = decode.read_split(spark, f"{out_dir}/decoded")
     aligned = align.align(readings, feeds, with_data=True)
     records = files.with_hour_bucket(files.render_summaries(aligned)).drop("data")
-    records.write.mode(mode).partitionBy("bucket").parquet(f"{out_dir}/records")
+    files.replacing(files.gathered(records, ["bucket"]), mode, ["bucket"]).parquet(f"{out_dir}/records")
     stored = spark.read.parquet(f"{out_dir}/records")
     files.write_lines(stored, f"{out_dir}/lines", mode=mode, partition_by=["bucket"])
     return stored

@@ -11,7 +11,6 @@ from furrow.operators.averages import window_average
 from furrow.plans import inputs
 from furrow.plans.windows import WINDOW_AVERAGE_SQL
 from furrow.session import new_run_dir
-from furrow.sources.tables import read_table
 
 
 _NUMERIC_JSON = "('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')"
@@ -226,18 +225,11 @@ def malformed_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog feed: lines, valid and invalid lines, files, invalid share."""
     catalog = inputs.catalog(spark, data_dir)
     counts = decode.line_counts(inputs.feed_lines(spark, data_dir), catalog)
-    feeds = read_table(spark, data_dir, "feed_catalog").select("feed")
-    # counts has at most one row per catalog feed, whose size load_catalog checked.
-    joined = feeds.join(F.broadcast(counts), "feed", "left")
-    zero = F.lit(0).cast("bigint")
-    return joined.select(
-        "feed",
-        F.coalesce("lines", zero).alias("lines"),
-        F.coalesce("valid_lines", zero).alias("valid_lines"),
-        F.coalesce("invalid_lines", zero).alias("invalid_lines"),
-        F.coalesce("distinct_files", zero).alias("distinct_files"),
-        F.try_divide(F.col("invalid_lines"), F.col("lines")).alias("invalid_share"),
-    )
+    names = ["lines", "valid_lines", "invalid_lines", "distinct_files"]
+    # A row of zeros for every feed, so that feeds without lines are listed too.
+    none = catalog.table.select("feed", *(F.lit(0).cast("bigint").alias(n) for n in names))
+    return counts.unionByName(none).groupBy("feed").agg(*(F.sum(n).alias(n) for n in names)).withColumn(
+        "invalid_share", F.try_divide(F.col("invalid_lines"), F.col("lines")))
 
 
 # Window averages per feed directory, unit and window over the valid raw lines.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.sources.catalog import FeedCatalog, load_catalog
-from furrow.sources.tables import read_table, spread
+from furrow.sources.tables import read_table
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,8 +14,14 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines, spread over the cores: decoding them is the costly step."""
-    return spread(read_table(spark, data_dir, "feed_lines"))
+    """Landed lines of a data folder.
+
+    Decoding them is the costly step. A table stored in fewer row groups than there are
+    cores can be dealt out first by setting ``furrow.lines.partitions`` in the session.
+    """
+    lines = read_table(spark, data_dir, "feed_lines")
+    partitions = spark.conf.get("furrow.lines.partitions", None)
+    return lines.repartition(int(partitions)) if partitions else lines
 
 
 def window_partials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,5 +30,5 @@ def window_partials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> FeedCatalog:
-    """The feed catalog of a data folder, read to the driver after its size check."""
+    """The feed catalog of a data folder."""
     return load_catalog(read_table(spark, data_dir, "feed_catalog"))

@@ -58,6 +58,10 @@ SELECT source, code, epoch_ms(ws) AS window_start,
                                              "ts_ms") + """ AS line
 FROM a"""
 
+# Each rendered record behind the prefix of the tap after the last join.
+JOINED_CONSOLE_TAP_SQL = ("SELECT code, window_start, '--- Joined Record : ' || line AS line FROM ("
+                          + RENDER_LINES_SQL + ") r")
+
 # The text sink reads back exactly the rendered lines.
 TEXT_SINK_SQL = "SELECT line FROM (" + RENDER_LINES_SQL + ") r"
 
@@ -73,8 +77,8 @@ def _wire_number_sql(x: str) -> str:
     """DuckDB wire text of a value: whole numbers without a fraction, else as printed."""
     return (f"CASE WHEN {x} IS NULL THEN 'null' "
             f"WHEN lower(CAST({x} AS VARCHAR)) = 'nan' THEN '\"NaN\"' "
-            f"WHEN abs({x}) < 1e15 AND {x} = floor({x}) AND CAST({x} AS VARCHAR) != '-0.0' "
-            f"THEN '\"' || CAST(CAST({x} AS BIGINT) AS VARCHAR) || '\"' "
+            f"WHEN {x} = floor({x}) AND CAST({x} AS VARCHAR) != '-0.0' "
+            f"THEN '\"' || CAST(CAST({x} AS HUGEINT) AS VARCHAR) || '\"' "
             f"ELSE '\"' || ({_double_text_sql(x)}) || '\"' END")
 
 
@@ -106,6 +110,13 @@ def console_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.tap_lines(averages.window_average(inputs.readings(spark, data_dir)))
 
 
+def joined_console_tap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete aligned record as the tap after the last join prints it."""
+    lines = files.joined_tap_lines(_summaries(spark, data_dir))
+    files.show_tap(lines)
+    return lines
+
+
 def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rendered lines written as UTF-8 text files to a new folder, then read back."""
     out = new_run_dir(spark, "text_sink")

@@ -6,11 +6,11 @@ committed files only, never a task's partial output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furrow.functions.text import TAP_PREFIX, render
+from furrow.functions.text import JOINED_TAP_PREFIX, TAP_PREFIX, render
 from furrow.functions.time import hour_bucket, timestamp_to_ms
 from furrow.functions import wire
 
@@ -30,9 +30,15 @@ def tap_lines(averages: DataFrame) -> DataFrame:
                                            F.col("ts_ms"))).alias("line"))
 
 
-def show_tap(averages: DataFrame, num_rows: int = 20) -> None:
+def joined_tap_lines(summaries: DataFrame) -> DataFrame:
+    """Debugging-tap lines of complete aligned records: prefix plus the record's own line."""
+    return render_summaries(summaries).select(
+        "code", "window_start", F.concat(F.lit(JOINED_TAP_PREFIX), "line").alias("line"))
+
+
+def show_tap(lines: DataFrame, num_rows: int = 20) -> None:
     """Print the first tap lines of a batch table to the console."""
-    tap_lines(averages).select("line").show(num_rows, truncate=False)
+    lines.select("line").show(num_rows, truncate=False)
 
 
 def with_hour_bucket(df: DataFrame, time_column: str = "window_start") -> DataFrame:
@@ -44,14 +50,23 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Write a ``line`` column as UTF-8 text, one line per row.
 
-    ``mode="overwrite"`` replaces what the folder held before; partition
-    columns become ``name=value`` folders.
+    ``mode="overwrite"`` replaces all that the folder held before; partition
+    columns become ``name=value`` folders, whose rows are gathered into few files.
+    Lines end with a line feed, so they may hold carriage returns but no line feeds.
     """
-    cols = ["line", *(partition_by or [])]
-    writer = lines.select(*cols).write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.text(path)
+    rows = lines.select("line", *(partition_by or []))
+    replacing(gathered(rows, partition_by), mode, partition_by).option("lineSep", "\n").text(path)
+
+
+def gathered(rows: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Rows of one output folder brought together, in as many tasks as their size asks for."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
+def replacing(rows: DataFrame, mode: str, partition_by: list[str] | None = None) -> DataFrameWriter:
+    """A writer whose overwrite drops every old folder, whatever the session's own setting."""
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 def read_lines(spark: SparkSession, path: str,
@@ -59,7 +74,7 @@ def read_lines(spark: SparkSession, path: str,
     """Read committed text lines back, with partition folders as string columns."""
     fields = [T.StructField("value", T.StringType())]
     fields += [T.StructField(c, T.StringType()) for c in (partition_columns or [])]
-    df = spark.read.schema(T.StructType(fields)).text(path)
+    df = spark.read.schema(T.StructType(fields)).text(path, lineSep="\n")
     return df.withColumnRenamed("value", "line")
 
 
@@ -76,4 +91,4 @@ def export_feeds(readings: DataFrame, root: str, mode: str = "errorifexists") ->
     replaces an earlier export under ``root``.
     """
     encoded = encode_readings(readings.where(F.col("value").isNotNull()))
-    encoded.select("line", "source").write.mode(mode).partitionBy("source").text(root)
+    write_lines(encoded, root, mode, ["source"])

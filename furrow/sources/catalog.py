@@ -3,86 +3,33 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The catalog is a dimension table with one row per feed. It is read to the
-# driver to turn feed lookups into literal expressions; this bound keeps that
-# safe. A larger catalog is joined instead.
-MAX_INLINE_FEEDS = 10_000
-
-
-@dataclass(frozen=True)
-class Feed:
-    """One catalog row: feed name, its directory and payload key, its place in an
-    aligned record (None for feeds outside the alignment) and nominal range."""
-
-    feed: str
-    directory: str
-    key: str
-    position: int | None
-    value_min: float
-    value_max: float
-
 
 @dataclass(frozen=True)
 class FeedCatalog:
-    """All feeds; ``unit_feeds`` are those with a position, in position order."""
+    """All feeds as a ``table`` to join with, and the directories of the unit feeds.
 
-    feeds: tuple[Feed, ...]
+    The table has one row per feed: feed, directory, payload key, place in an aligned
+    record (null for feeds outside the alignment) and nominal value range. Unit feeds are
+    those with a place, in that order; each becomes a column of the aligned record.
+    """
 
-    @property
-    def unit_feeds(self) -> list[str]:
-        placed = [f for f in self.feeds if f.position is not None]
-        return [f.feed for f in sorted(placed, key=lambda f: f.position)]
+    table: DataFrame
+    unit_directories: dict[str, str]
 
     @property
-    def names(self) -> list[str]:
-        return [f.feed for f in self.feeds]
-
-    def by_name(self, name: str) -> Feed:
-        for f in self.feeds:
-            if f.feed == name:
-                return f
-        raise KeyError(name)
-
-    def feed_of_directory(self, directory: Column) -> Column:
-        """Feed name of a directory column; null for unknown directories."""
-        return _lookup(directory, {f.directory: f.feed for f in self.feeds})
-
-    def key_of_feed(self, feed: Column) -> Column:
-        """Payload key a feed's records should carry."""
-        return _lookup(feed, {f.feed: f.key for f in self.feeds})
-
-    def bounds_of_feed(self, feed: Column) -> tuple[Column, Column]:
-        """Nominal (min, max) value of a feed; null for unknown feeds."""
-        lo = _lookup(feed, {f.feed: f.value_min for f in self.feeds})
-        hi = _lookup(feed, {f.feed: f.value_max for f in self.feeds})
-        return lo, hi
+    def unit_feeds(self) -> list[str]:
+        return list(self.unit_directories)
 
     def directory_of_feed(self, feed: str) -> str:
-        return self.by_name(feed).directory
-
-
-def _lookup(column: Column, mapping: dict) -> Column:
-    """CASE expression mapping the values of ``column``; null elsewhere."""
-    if not mapping:
-        return F.lit(None)
-    branches = [(column == F.lit(k), F.lit(v)) for k, v in mapping.items()]
-    first, rest = branches[0], branches[1:]
-    return reduce(lambda acc, b: acc.when(*b), rest, F.when(*first))
+        return self.unit_directories[feed]
 
 
 def load_catalog(catalog: DataFrame) -> FeedCatalog:
-    """Read the feed catalog to the driver after checking its size."""
-    rows = catalog.select("feed", "directory", "key", "position",
-                          "value_min", "value_max").limit(MAX_INLINE_FEEDS + 1).collect()
-    if len(rows) > MAX_INLINE_FEEDS:
-        raise ValueError(
-            f"feed catalog holds more than {MAX_INLINE_FEEDS} feeds; "
-            "join it instead of inlining it")
-    return FeedCatalog(tuple(
-        Feed(r.feed, r.directory, r.key, r.position, r.value_min, r.value_max)
-        for r in rows))
+    """A catalog over its table; only the feeds of the aligned record are read to the driver."""
+    table = catalog.select("feed", "directory", "key", "position", "value_min", "value_max")
+    placed = table.where(F.col("position").isNotNull()).orderBy("position").select("feed", "directory").collect()
+    return FeedCatalog(table, {r.feed: r.directory for r in placed})

@@ -55,19 +55,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a batch input at least one partition per core before heavy per-row work.
-
-    A large input already has many file splits and is left alone; a small one
-    stored in a few row groups is dealt round-robin across the cores.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
-
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of landed Parquet files as a stream.

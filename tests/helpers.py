@@ -7,6 +7,8 @@ import math
 
 import duckdb
 
+from furrow.sources.catalog import FeedCatalog, load_catalog
+
 TABLES = ["readings", "feed_lines", "window_partials", "feed_catalog"]
 
 
@@ -36,3 +38,10 @@ def rows_of(df) -> list[tuple]:
 
 def sql_rows(con, sql: str) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def catalog_of(spark, *feeds: tuple) -> FeedCatalog:
+    """A catalog of (feed, directory, key, position) rows."""
+    return load_catalog(spark.createDataFrame(
+        [(*f, 1.0, 100.0) for f in feeds],
+        "feed string, directory string, key string, position int, value_min double, value_max double"))

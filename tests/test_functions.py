@@ -29,7 +29,7 @@ def test_number_text_reads_back(spark):
     values = [42.0, -3.0, 87.5, 1e-4, 1e20, float("nan"), float("inf"), -0.0, 0.1 + 0.2]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r.t for r in df.select(wire.number_text(F.col("v")).alias("t")).collect()]
-    assert got[:5] == ["42", "-3", "87.5", "1.0E-4", "1.0E20"]
+    assert got[:5] == ["42", "-3", "87.5", "1.0E-4", "100000000000000000000"]
     assert got[5:8] == ["NaN", "Infinity", "-0.0"]
     assert float(got[8]) == 0.1 + 0.2
 

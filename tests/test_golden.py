@@ -1,11 +1,11 @@
 """Hand-derived cases: the golden record, window edges, labels, decoding rules."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from furrow.functions.text import TAP_PREFIX
 from furrow.operators import align, averages, decode
 from furrow.sinks import files
-from furrow.sources.catalog import Feed, FeedCatalog
 from furrow.sources.tables import READINGS_SCHEMA
 
 SEVEN = ["air_pressure", "fertilizer_pressure", "planting_depth", "seed_count",
@@ -35,6 +35,7 @@ GOLDEN_LINE = (
     "DeviceMsg{code='unit_0', data=[(air_pressure,15.5), (fertilizer_pressure,20.0), "
     "(planting_depth,30.0), (seed_count,40.0), (seed_pressure,50.0), (soil_moisture,60.0), "
     "(soil_temperature,70.0)], desc='last', timestamp=1704067201999}")
+from tests.helpers import catalog_of
 
 
 def readings_df(spark, rows):
@@ -146,10 +147,11 @@ def test_tap_line(spark):
     assert line == TAP_PREFIX + "DeviceMsg{code='u', data=[(k,1.0E7)], desc='null', timestamp=0}"
 
 
-CATALOG = FeedCatalog((
-    Feed("air_pressure", "raw_unit_air_pressure", "air_pressure", 0, 1.0, 100.0),
-    Feed("planter_speed", "raw_planter_speed_data", "m/s", None, 1.0, 10.0),
-))
+@pytest.fixture()
+def known(spark):
+    return catalog_of(spark, ("air_pressure", "raw_unit_air_pressure", "air_pressure", 0),
+                      ("planter_speed", "raw_planter_speed_data", "m/s", None))
+
 
 # Lines made up for the test: one per decoding rule.
 LINES = [
@@ -173,6 +175,14 @@ LINES = [
     ('{"id":"u","desc":"d","data":{"key":"a","value":"1"},"timestamp":"5"}', "no_data"),
     ('{"id":"u","desc":"d","data":[{"key":"a"},{"key":"a","value":"1"}],"timestamp":"5"}',
      "bad_value"),
+    ('{"id":"u","x":1,"x":2,"data":[{"key":"a","value":"1"}],"timestamp":"5"}', None),
+    (' {"id":"u","data":[{"key":"a","value":"1"}],"timestamp":"5"} ', None),
+    ('{"id":"u","data":[{"key":"a","value":"1"}],"timestamp":"5"} xyz', "not_json"),
+    ('{"id":"u","data":[{"key":"a","value":"1"}],"timestamp":"5"}{"id":"u"}', "not_json"),
+    ('{"id":"u","data":[{"key":"a","value":"1"}],"timestamp":"5"},0', "not_json"),
+    ('{"id":"u","data":[{"key":"a","value":"1"}],"timestamp":"5"}]', "not_json"),
+    ('[{"id":"u"}]', "not_json"),
+    ('{"id":"u","data":[{"key":"a","value":"1"}],"timestamp":1704067200000.0}', "bad_timestamp"),
     ('{"id":"u","desc":"d","data":[{"key":"a","value":"x12"}],"timestamp":"5"}', "bad_value"),
 ]
 
@@ -183,15 +193,15 @@ def lines_df(spark, lines, directory="raw_unit_air_pressure"):
                                        "modified_at timestamp")
 
 
-def test_decode_reasons(spark):
-    got = {r.path: r.reason for r in decode.classify(lines_df(spark, LINES), CATALOG).collect()}
+def test_decode_reasons(spark, known):
+    got = {r.path: r.reason for r in decode.classify(lines_df(spark, LINES), known).collect()}
     want = {f"raw_unit_air_pressure/f{i}.json": reason for i, (_, reason) in enumerate(LINES)}
     assert got == want
 
 
-def test_decode_values(spark):
+def test_decode_values(spark, known):
     rows = {int(r.path.split("/f")[1].split(".")[0]): r for r in
-            decode.decode_lines(lines_df(spark, LINES), CATALOG, on_error="drop").collect()}
+            decode.decode_lines(lines_df(spark, LINES), known, on_error="drop").collect()}
     assert rows[0].value == 42.0 and rows[0].source == "air_pressure"
     assert (rows[1].key, rows[1].value) == ("a", 1.0)
     assert rows[2].value == 1.5
@@ -201,19 +211,19 @@ def test_decode_values(spark):
     assert rows[0].event_time.timestamp() == 0.005
 
 
-def test_unknown_directories_are_ignored(spark):
+def test_unknown_directories_are_ignored(spark, known):
     df = lines_df(spark, LINES[:1], directory="elsewhere")
-    assert decode.classify(df, CATALOG).count() == 0
+    assert decode.classify(df, known).count() == 0
 
 
-def test_strict_decoding_fails_naming_the_line(spark):
+def test_strict_decoding_fails_naming_the_line(spark, known):
     import pytest
     with pytest.raises(Exception, match=r"invalid feed line raw_unit_air_pressure/f\d+\.json"):
-        decode.decode_lines(lines_df(spark, LINES), CATALOG, on_error="fail").collect()
+        decode.decode_lines(lines_df(spark, LINES), known, on_error="fail").collect()
 
 
-def test_first_measurement(spark):
-    rows = decode.first_measurement(lines_df(spark, LINES), CATALOG).collect()
+def test_first_measurement(spark, known):
+    rows = decode.first_measurement(lines_df(spark, LINES), known).collect()
     assert [(r.measurements, r.key, r.dropped_keys) for r in rows] == [(2, "a", ["b"])]
 
 
@@ -252,7 +262,7 @@ def test_lateness_losses(spark):
     assert got == [("u1", "dropped", 1), ("u2", "changed", 1)]
 
 
-def test_arrival_gaps(spark):
+def test_arrival_gaps(spark, known):
     from furrow.operators.lines import arrival_gaps
 
     minute = 60_000
@@ -265,7 +275,7 @@ def test_arrival_gaps(spark):
         .select("path", "line_no", "line", F.timestamp_millis("ms").alias("modified_at"))
     got = [(r.feed, round(r.silent_from.timestamp() * 1000) - base,
             round(r.silent_until.timestamp() * 1000) - base, r.silent_buckets)
-           for r in arrival_gaps(lines, CATALOG).collect()]
+           for r in arrival_gaps(lines, known).collect()]
     assert got == [("air_pressure", 2 * minute, 5 * minute, 3)]
 
 

@@ -51,6 +51,7 @@ CASES = [
     (ingest.reject_malformed_lenient, ingest.DECODE_READINGS_SQL),
     (ingest.malformed_line_counts, ingest.MALFORMED_LINE_COUNTS_SQL),
     (ingest.repeated_lines, ingest.REPEATED_LINES_SQL),
+    (output.joined_console_tap, output.JOINED_CONSOLE_TAP_SQL),
     (ingest.feed_arrival_gaps, ingest.FEED_ARRIVAL_GAPS_SQL),
     (ingest.quarantine_lines, ingest.QUARANTINE_LINES_SQL),
 ]

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from furrow.operators import averages, decode, profiles
 from furrow.plans import inputs, output
 from furrow.sinks import files
-from furrow.sources.catalog import Feed, FeedCatalog
 from furrow.sources.feeds import read_feed_files
-from tests.helpers import norm, rows_of
+from tests.helpers import catalog_of, norm, rows_of
 
 
 def _key(r):
@@ -50,7 +49,7 @@ def test_export_reads_back_as_feeds(spark, small_dir, scratch):
     readings = inputs.readings(spark, small_dir)
     files.export_feeds(readings, scratch)
     names = [r[0] for r in readings.select("source").distinct().collect()]
-    catalog = FeedCatalog(tuple(Feed(n, f"source={n}", n, None, 0.0, 0.0) for n in names))
+    catalog = catalog_of(spark, *((n, f"source={n}", n, None) for n in names))
     lines = read_feed_files(spark, scratch)
     back = decode.decode_lines(lines, catalog, on_error="fail").select(
         "source", "code", "description", "key", "value", "ts_ms")
@@ -169,3 +168,18 @@ def test_strict_run_fails_and_writes_nothing(spark, small_dir, scratch):
     leftovers = [f for f in os.listdir(scratch) if f.endswith(".parquet")] \
         if os.path.isdir(scratch) else []
     assert leftovers == []
+
+
+def test_text_sink_keeps_carriage_returns_and_replaces_old_folders(spark, scratch):
+    rows = spark.range(4000).selectExpr("concat('a', id, char(13), 'b') line", "cast(id % 8 as string) bucket")
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        files.write_lines(rows.repartition(16), scratch, partition_by=["bucket"])
+        assert len(files.read_lines(spark, scratch, ["bucket"]).inputFiles()) == 8
+        assert rows_of(files.read_lines(spark, scratch, ["bucket"])) == rows_of(rows)
+        one = rows.where("bucket = '3'")
+        files.write_lines(one, scratch, mode="overwrite", partition_by=["bucket"])
+        assert rows_of(files.read_lines(spark, scratch, ["bucket"])) == rows_of(one)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
