@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.stretches import word_grams
-from furrow.llm.texts import batch, table, word_hashes
+from furrow.llm.texts import batch, in_small_batches, table, word_hashes
 
 # Words from one passage to the next; a passage holds twice as many, so it contains every
 # part of an item whole.
@@ -234,7 +234,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     empty result. Ids may be null or repeated: each row is searched on its own, and items that
     share an id are reported each. Further columns are ignored.
     """
-    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
+    texts = in_small_batches(docs).where("text IS NOT NULL").select("doc_id", "text")
     return reduce(DataFrame.unionByName, (texts.mapInArrow(lambda rows, index=index: _found(index, rows), _LEAK_DDL)
                                           for index in indexes(items)))
 
@@ -244,7 +244,7 @@ def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Null texts stay.
     """
-    return reduce(lambda rows, index: rows.where(_clean(index)), indexes(items), docs)
+    return reduce(lambda rows, index: rows.where(_clean(index)), indexes(items), in_small_batches(docs))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

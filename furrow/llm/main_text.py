@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.page_blocks import Block, blocks, made_up_page
-from furrow.llm.texts import table
+from furrow.llm.texts import in_small_batches, table
 
 # Pages whose sentences fill the made-up ones; they are the first by a hash of the id.
 SAMPLE_PAGES = 200
@@ -192,7 +192,7 @@ def extract_main_text(pages: DataFrame, tagger: Tagger) -> DataFrame:
         return pa.array(["\n\n".join(b.text for b, yes in zip(p, main) if yes)
                          for p, main in zip(own, tagger.main_blocks(own))], pa.string())
 
-    return pages.select("page_id", "url", text("html").alias("text"))
+    return in_small_batches(pages).select("page_id", "url", text("html").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.texts import batch, table
+from furrow.llm.texts import batch, in_small_batches, table
 
 _PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("loss_tokens", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()),
@@ -93,7 +93,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def encoder_of(path: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, which share what it remembers."""
+    """One encoder for all tasks of a Python worker, as loading it takes a while."""
     return WordEncoder(path)
 
 
@@ -202,6 +202,7 @@ def _packed(path: str, end_id: int, limits: Limits, batches: Iterator[pa.RecordB
         texts = {k: v for k, v in texts.items() if k in waiting}
     packer.finish({k: v[2] for k, v in texts.items()})
     yield rows()
+    encoder.known.clear()  # the worker goes on to other work
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, limits: Limits = Limits(),
@@ -221,7 +222,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, limits:
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     text = lambda c: F.coalesce(c.cast("string"), F.lit("")).cast("binary")
-    return docs.select("doc_id", text(F.col("text")).alias("text"),
+    return in_small_batches(docs).select("doc_id", text(F.col("text")).alias("text"),
                        text(F.col(prompt) if prompt else F.lit("")).alias("prompt")).mapInArrow(
         lambda batches: _packed(path, end_id, limits, batches), _PIECE_DDL)
 

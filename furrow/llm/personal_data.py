@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-from furrow.llm.texts import saved, table
+from furrow.llm.texts import in_small_batches, saved, table
 
 KINDS = ["email", "ip", "card", "phone"]
 # A loose candidate is taken at this probability.
@@ -194,7 +194,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Null texts are empty; ids may be null or repeated; further columns are ignored.
     """
-    found = saved(docs.select("doc_id", _candidates(F.coalesce("text", F.lit(""))).alias("spans")), "personal-data")
+    found = saved(in_small_batches(docs).select("doc_id", _candidates(F.coalesce("text", F.lit(""))).alias("spans")), "personal-data")
     return found.select("doc_id", _taken("spans", accepted_signs(found)).alias("spans"))
 
 
@@ -217,7 +217,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     ``n_chars``, if there, is set to the new length. Null texts stay null.
     """
     text = F.coalesce("text", F.lit(""))
-    accepted = accepted_signs(docs.select(_candidates(text).alias("spans")))
+    accepted = accepted_signs(in_small_batches(docs).select(_candidates(text).alias("spans")))
     rows = docs.select(F.struct("*").alias("row"), _candidates(text).alias("spans"))
     new = rows.select("row", _masked("row.text", _taken("spans", accepted)).alias("new"))
     change = {"text": F.col("new"), "n_chars": F.char_length("new").cast("long")}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from furrow.llm.stretches import word_grams
-from furrow.llm.texts import saved, table, word_hashes, words
+from furrow.llm.texts import in_small_batches, saved, table, word_hashes, words
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -75,7 +75,7 @@ def _rate(part: str, whole: str) -> Column:
 
 def measure(docs: DataFrame, *keep: str) -> DataFrame:
     """Each row's language, source and counts (``m``), and in ``row`` its columns ``keep`` (default all)."""
-    return docs.select(F.struct(*(keep or ["*"])).alias("row"), "lang", "source",
+    return in_small_batches(docs).select(F.struct(*(keep or ["*"])).alias("row"), "lang", "source",
                        _measures(F.coalesce("text", F.lit("")).cast("binary")).alias("m"))
 
 

@@ -18,12 +18,22 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+# Rows that Python gets at once. Texts can be long, and a worker holds a whole batch.
+BATCH_ROWS = 1000
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to hand texts to Python in batches of ``BATCH_ROWS``."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return docs
+
+
 def encoded(docs: DataFrame, *more: str) -> DataFrame:
     """doc_id and the text as UTF-8 bytes (null: empty), with further named columns.
 
     Python then gets the bytes as they are stored, without decoding them.
     """
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *more)
+    return in_small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *more)
 
 
 def words(text: bytes) -> list[bytes]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from furrow.llm.texts import table
+from furrow.llm.texts import in_small_batches, table
 
 # Labelled documents that a model is trained on at most; the sample is fixed by a hash of the id.
 TRAINING_ROWS = 8000
@@ -118,7 +118,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array([s for s, _ in each], pa.float64()),
                                            pa.array([f for _, f in each], _ARROW_SENTENCES)], ["score", "sentences"])
 
-    return docs.select("doc_id", scores("text").alias("s")).select("doc_id", "s.score", "s.sentences")
+    return in_small_batches(docs).select("doc_id", scores("text").alias("s")).select("doc_id", "s.score", "s.sentences")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
