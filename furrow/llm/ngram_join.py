@@ -270,14 +270,17 @@ def without_near_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         sets = (n_grams(t, rule.size) for t in text.to_pylist())
         return pa.array([digest(s) if len(s) else None for s in sets], pa.int64())
 
-    gone = near_copies(docs, rule).where("doc_id IS NOT NULL AND node IS NOT NULL").groupBy("doc_id", "node").agg(
-        F.first("component_id").alias("component_id"), F.count("*").alias("n"))
+    groups = saved(near_copies(docs, rule).where("doc_id IS NOT NULL AND node IS NOT NULL").groupBy("doc_id", "node").agg(
+        F.first("component_id").alias("component_id"), F.count("*").alias("n")), "ngram-groups")
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), node(text).alias("of"))
-    marked = rows.join(gone.where("component_id <> doc_id OR n > 1"),
-                       (F.col("id") == F.col("doc_id")) & (F.col("of") == F.col("node")), "left")
-    once = marked.where("n > 1 AND component_id = id").dropDuplicates(["id", "of"])
-    return marked.where("n IS NULL").select("row.*").unionByName(once.select("row.*"))
+    same = (F.col("id") == F.col("doc_id")) & (F.col("of") == F.col("node"))
+    kept = rows.join(groups.where("component_id <> doc_id OR n > 1"), same, "left_anti").select("row.*")
+    # Rows that stand in the table several times are rare; only then are the texts dealt out again.
+    repeated = groups.where("component_id = doc_id AND n > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["id", "of"]).select("row.*"))
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
