@@ -150,8 +150,12 @@ class Tagger:
         return out
 
 
-def train(sentences: list[str], pages: int = TRAINING_PAGES, passes: int = 5, rate: float = 0.01, seed: int = 1) -> Tagger:
-    """A tagger trained on made-up pages filled with the given sentences, with Adam's step sizes, which shrink to nothing."""
+def train(sentences: list[str], pages: int = TRAINING_PAGES, passes: int = 5, rate: float = 0.01,
+          seed: int = 1) -> Tagger:
+    """A tagger trained on made-up pages filled with the given sentences.
+
+    Adam's step sizes are used, which shrink to nothing.
+    """
     rng = random.Random(seed)
     sentences = sentences or ["Text."]
     made = [(blocks(p), labels) for p, labels in (made_up_page(rng, sentences) for _ in range(pages))]
@@ -169,13 +173,15 @@ def train(sentences: list[str], pages: int = TRAINING_PAGES, passes: int = 5, ra
                     slope += SHRINK * tagger.weights[n]
                 first[n] = 0.9 * first[n] + 0.1 * slope
                 second[n] = 0.99 * second[n] + 0.01 * slope ** 2
-                tagger.weights[n] -= rate * (1 - step / (steps + 1)) * (first[n] / (1 - 0.9 ** step)) / (np.sqrt(second[n] / (1 - 0.99 ** step)) + 1e-7)
+                size = np.sqrt(second[n] / (1 - 0.99 ** step)) + 1e-7
+                tagger.weights[n] -= rate * (1 - step / (steps + 1)) * first[n] / (1 - 0.9 ** step) / size
     return tagger
 
 
 def train_on(pages: DataFrame) -> Tagger:
     """A tagger whose training pages hold sentences of at most ``SAMPLE_PAGES`` of the given pages."""
-    rows = pages.where("html IS NOT NULL").select("html").orderBy(F.xxhash64("page_id"), "page_id", "html").limit(SAMPLE_PAGES)
+    rows = pages.where("html IS NOT NULL").select("html").orderBy(
+        F.xxhash64("page_id"), "page_id", "html").limit(SAMPLE_PAGES)
     sentences = (s.strip() for r in rows.toLocalIterator() for b in blocks(r.html) for s in b.text.split(". "))
     return train(sorted({s if s[-1] in ".!?" else s + "." for s in sentences if s}))
 
