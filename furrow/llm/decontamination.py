@@ -101,18 +101,26 @@ class ItemIndex:
         self._bound_blocks(len(parts))
 
     def _bound_blocks(self, parts: int) -> None:
-        """Block maxima of the rarer words in flat arrays, and the most that common words add in each block."""
-        rare = [highest if len(where) <= max(1, COMMON * parts) else {} for where, _, highest in self.postings]
+        """Block maxima of the rarer words in flat arrays, and the most that common words add in each block.
+
+        Where common words alone can reach the threshold, a block has the maxima of all its words.
+        """
         self.n_blocks = -(-parts // BLOCK)
-        self.size = np.array([len(r) for r in rare])
-        self.begin = np.cumsum(self.size) - self.size
-        self.block = np.array([b for r in rare for b in r], np.int64)
-        self.highest = np.array([s for r in rare for s in r.values()], float)
+        common = [len(where) > max(1, COMMON * parts) for where, _, _ in self.postings]
         share = np.zeros(self.n_blocks * BLOCK)
-        for (where, scores, _), r in zip(self.postings, rare):
-            if where and not r:
+        for (where, scores, _), c in zip(self.postings, common):
+            if c:
                 share[where] += scores
         self.common = share.reshape(-1, BLOCK).max(1)
+        enough = self.common >= RETRIEVED - 1e-9
+        self.common[enough] = 0.0
+        alone = set(np.flatnonzero(enough).tolist())
+        single = [{b: s for b, s in highest.items() if b in alone} if c else highest
+                  for (_, _, highest), c in zip(self.postings, common)]
+        self.size = np.array([len(r) for r in single])
+        self.begin = np.cumsum(self.size) - self.size
+        self.block = np.array([b for r in single for b in r], np.int64)
+        self.highest = np.array([s for r in single for s in r.values()], float)
 
     def promising(self, terms: np.ndarray, passages: int) -> np.ndarray:
         """Passages in which some block of items can reach the threshold."""

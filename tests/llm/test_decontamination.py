@@ -31,6 +31,16 @@ def test_finds_items_whole_and_edited_but_no_near_misses(docs_of, items, monkeyp
     assert d.find_leaks(docs, items).count() == 4 and d.without_leaks(docs, items).count() == 4
 
 
+def test_finds_items_made_of_common_words_alone():
+    # Made-up items, one of them repeated: in a small benchmark, and in a twelfth of a larger one.
+    assert len(d.ItemIndex([(1, ITEM, ""), (2, ITEM, "")]).leaks(f"Before it. {ITEM} After it.")) == 2
+    other = [(k, f"Other{k} words{k} stand{k} here{k} alone{k}", "") for k in range(100)]
+    index = d.ItemIndex([*((k, ITEM, "") for k in range(100, 110)), *other])
+    filler = " ".join(f"word{k}" for k in range(300))
+    assert sorted(leak[0] for leak in index.leaks(f"{filler} {ITEM} {filler}")) == list(range(100, 110))
+    assert not index.leaks(f"{filler} Which river flows through the old town? {filler}")
+
+
 def test_retrieval_equals_scoring_every_item():
     rng = random.Random(5)
     words = [f"w{int(rng.paretovariate(0.6)) % 400}" for _ in range(9000)]
