@@ -3,6 +3,7 @@
 Every training text is cut into overlapping passages, and each passage is a query against
 an inverted index of the items. Impacts are shares of an item's own full score, so a
 passage holding the whole item scores 1 and one threshold serves items of every length.
+A question or answer that counts without the other is indexed by itself as well.
 Block-max WAND retrieves all items above it while skipping those that cannot reach it.
 An item counts as leaked when the text also holds its word sequences: those of the
 question and of the answer are compared one by one.
@@ -69,27 +70,38 @@ def question_and_answer(text: str | None) -> tuple[str, str]:
 
 
 class ItemIndex:
-    """Inverted index of items given as (item_id, question, answer). Long items are indexed in parts."""
+    """Inverted index of items given as (item_id, question, answer).
+
+    Long items are indexed in parts. A question or answer that is a leak by itself has parts
+    of its own, as it can be a small share of the whole item's score.
+    """
 
     def __init__(self, items: Iterable[tuple[int, str, str]]):
-        self.items, parts, self.owner = [], [], []
+        self.items, parts, wholes, self.owner = [], [], [], []
         for item_id, question, answer in items:
             asked, answered = tokens(question), tokens(answer)
             own = asked + answered
             if not own:
                 continue
-            self.items.append((item_id, len(asked), phrases(asked), phrases(answered), phrases(own)))
-            n = -(-len(own) // STEP)
-            for k in range(n):
-                parts.append(Counter(own[len(own) * k // n:len(own) * (k + 1) // n]))
-                self.owner.append(len(self.items) - 1)
-        df = Counter(w for p in parts for w in p)
+            whole = phrases(own)
+            self.items.append((item_id, len(asked), phrases(asked), phrases(answered), whole))
+            alone = [some for some in (asked, answered) if 0 < len(some) < len(own) and (
+                some is asked and len(asked) >= QUESTION_WORDS or np.isin(whole, phrases(some)).mean() >= OVERLAP)]
+            for some in (own, *alone):
+                n = -(-len(some) // STEP)
+                for k in range(n):
+                    parts.append(Counter(some[len(some) * k // n:len(some) * (k + 1) // n]))
+                    self.owner.append(len(self.items) - 1)
+                    if some is own:
+                        wholes.append(parts[-1])
+        # Parts that repeat a share of their item don't make its words less telling.
+        df = Counter(w for p in wholes for w in p)
         self.ids = {w: i for i, w in enumerate(df, 1)}
-        mean = sum(p.total() for p in parts) / max(1, len(parts))
+        mean = sum(p.total() for p in wholes) / max(1, len(wholes))
         self.postings: list[tuple[list[int], list[float], dict[int, float]]] = [([], [], {}) for _ in range(len(df) + 1)]
         for number, part in enumerate(parts):
             long = K1 * (1 - B + B * part.total() / mean)
-            impact = {w: np.log1p((len(parts) - df[w] + 0.5) / (df[w] + 0.5)) * n * (K1 + 1) / (n + long)
+            impact = {w: np.log1p((len(wholes) - df[w] + 0.5) / (df[w] + 0.5)) * n * (K1 + 1) / (n + long)
                       for w, n in part.items()}
             full = sum(impact.values())
             for w, score in impact.items():

@@ -41,6 +41,19 @@ def test_finds_items_made_of_common_words_alone():
     assert not index.leaks(f"{filler} Which river flows through the old town? {filler}")
 
 
+def test_finds_questions_without_their_answer_and_long_answers_without_their_question():
+    # Made-up items whose other half holds most of the rare words.
+    question = "What is the name of the river that flows through the old town?"
+    answer = " ".join(f"rare{k}" for k in range(30))
+    short = "Who sailed north?"
+    common = [(k, f"{question} In which year was number{k} built?", f"In {k}.") for k in range(10, 60)]
+    index = d.ItemIndex([(1, question, answer), (2, short, answer.replace("rare", "other")), *common])
+    filler = " ".join(f"word{k}" for k in range(300))
+    assert 1 in [leak[0] for leak in index.leaks(f"{filler} {question} {filler}")]
+    assert [leak[0] for leak in index.leaks(f"{filler} {answer.replace('rare', 'other')} {filler}")] == [2]
+    assert not index.leaks(f"{filler} {short} {filler}") and not index.leaks(f"{filler} {answer} {filler}")
+
+
 def test_retrieval_equals_scoring_every_item():
     rng = random.Random(5)
     words = [f"w{int(rng.paretovariate(0.6)) % 400}" for _ in range(9000)]
