@@ -1,5 +1,6 @@
 import random
 
+from furrow.llm import repeated_bytes, repeats
 from furrow.llm.repeated_bytes import remove_repeated_bytes
 
 
@@ -47,6 +48,32 @@ def test_equals_brute_force(docs_of):
         assert got == brute(rows, width)
 
 
+def test_a_line_in_many_texts_is_not_compared_in_one_task(docs_of, monkeypatch):
+    # Made-up texts that share a line with other text around it.
+    r = random.Random(4)
+    line = " The same line stands in every one of these texts, and what is around it always differs a little. "
+    rows = [(k, f"{r.randint(0, 20):09d}{r.randint(0, 9)}{line}{r.randint(0, 9)}{r.randint(0, 20):09d}") for k in range(300)]
+    index = repeated_bytes.doubling_index
+
+    def bounded(width):
+        def checked(tokens, windows, rank):
+            assert sum(line[20:60].encode() in t for t in tokens) < 100, "too many stretches in one task"
+            return index(width)(tokens, windows, rank)
+        return checked
+    monkeypatch.setattr(repeats, "GROUP_TOKENS", 3000, raising=False)
+    monkeypatch.setattr(repeated_bytes, "doubling_index", bounded)
+    got = {d.doc_id: (bytes(d.kept), len(d.removed)) for d in remove_repeated_bytes(docs_of(rows).repartition(5)).collect()}
+    assert got == brute(rows, 100)
+
+
+def test_large_groups_equal_brute_force(docs_of, monkeypatch):
+    for most in (0, 3000):
+        monkeypatch.setattr(repeats, "GROUP_TOKENS", most, raising=False)
+        rows = [*made_up_texts(5), *made_up_texts(5)[:9]]
+        got = {r.doc_id: (bytes(r.kept), len(r.removed)) for r in remove_repeated_bytes(docs_of(rows).repartition(5)).collect()}
+        assert got == brute(dict(rows).items(), 100)
+
+
 def test_odd_rows(spark, docs_of):
     text = " ".join(map(str, range(100)))
     twice = docs_of([(1, text), (1, text), (None, text), (2, text + " end")])

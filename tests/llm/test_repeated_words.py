@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from furrow.llm import repeats
 from furrow.llm.fm_index import FMIndex, matches
 from furrow.llm.repeated_words import remove_repeated_words
 
@@ -44,6 +45,13 @@ def test_equals_brute_force(docs_of):
         assert got == brute(rows, width)
 
 
+def test_large_groups_equal_brute_force(docs_of, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_TOKENS", 200)
+    rows = made_up_texts(3)
+    got = {r.doc_id: r.kept for r in remove_repeated_words(docs_of(rows).repartition(5)).collect()}
+    assert got == brute(rows, 20)
+
+
 def test_odd_rows(docs_of):
     text = " ".join(map(str, range(100)))
     rows = docs_of([(1, text), (1, text), (None, text), (2, text + " end")])
