@@ -56,13 +56,13 @@ def _type_of(v: Column, path: str) -> Column:
 
 
 def parse(line: Column | str) -> Column:
-    """Parse a line into a VARIANT: an array of the line's value and a closing 0.
+    """Parse a line into a VARIANT: an array of the line's value and the line's hash.
 
     The parser ignores what follows a complete value; inside an array, text after the
-    line's object breaks the array or moves the 0. Null when that is not JSON.
+    line's object breaks the array or displaces the hash. Null when that is not JSON.
     """
     c = F.col(line) if isinstance(line, str) else line
-    return F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
+    return F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), F.xxhash64(c).cast("string"), F.lit("]")))
 
 
 def raw_fields(v: Column, line: Column | str) -> Column:
@@ -72,7 +72,7 @@ def raw_fields(v: Column, line: Column | str) -> Column:
     field is looked up once; ``decoded_fields`` turns these into typed values and a reason.
     """
     one_object = (F.startswith(F.ltrim(line, F.lit(_JSON_SPACE)), F.lit("{"))
-                  & F.try_variant_get(v, "$[1]", "int").eqNullSafe(F.lit(0)) & _at(v, "$[2]").isNull())
+                  & F.try_variant_get(v, "$[1]", "bigint").eqNullSafe(F.xxhash64(line)) & _at(v, "$[2]").isNull())
 
     def kind_and_text(path: str, name: str) -> list[Column]:
         return [_type_of(v, path).alias(f"{name}_kind"),

@@ -12,6 +12,7 @@ keeps the binary join for callers that hold two summary tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -122,6 +123,12 @@ def align(readings: DataFrame, feeds: list[str], label_feed: str | None = None,
     label_feed = label_feed or feeds[0]
     grid = feed_grid(readings, feeds, label_feed, size_ms, with_keys=with_data,
                      event_time=event_time, keep_other_rows=keep_other_rows)
+    return _aligned_rows(grid, feeds, label_feed, size_ms, complete_only, with_data)
+
+
+def _aligned_rows(grid: DataFrame, feeds: list[str], label_feed: str, size_ms: int,
+                  complete_only: bool, with_data: bool, extra: Sequence[Column] = ()) -> DataFrame:
+    """The columns of ``align`` from a ``feed_grid``, and ``extra`` ones."""
     if complete_only:
         grid = grid.where(_complete(feeds))
     cols = [
@@ -136,7 +143,30 @@ def align(readings: DataFrame, feeds: list[str], label_feed: str | None = None,
         cols.append(_reporting(feeds).alias("feeds_reporting"))
     if with_data:
         cols.append(_data_pairs(feeds, label_feed).alias("data"))
-    return grid.select(*cols)
+    return grid.select(*cols, *extra)
+
+
+def align_accumulators(accumulators: DataFrame, feeds: list[str], size_ms: int = WINDOW_MS,
+                       earlier: Column | None = None) -> DataFrame:
+    """Complete unit-windows from ``averages.accumulate`` rows, as ``align`` gives them.
+
+    A feed may have any number of accumulators in a window, such as one per load: their sums
+    and counts are pooled, and the latest reading of all gives the labels. With ``earlier``, a
+    condition on accumulators, ``was_complete`` tells whether those alone cover every feed.
+    """
+    src = F.col("source")
+    aggs = [F.max("last.ts_ms").alias("ts_ms")]
+    for i, f in enumerate(feeds):
+        aggs += [F.try_divide(F.sum(F.when(src == f, F.col("value_sum"))),
+                              F.sum(F.when(src == f, F.col("value_count")))).alias(f"_mean_{i}"),
+                 F.max(src == f).alias(f"_has_{i}"),
+                 F.max(F.when(src == f, F.col("last"))).alias(f"_last_{i}")]
+        if earlier is not None:
+            aggs.append(F.max((src == f) & earlier).alias(f"_had_{i}"))
+    grid = accumulators.groupBy("code", "window_start_ms").agg(*aggs).withColumn("_label", F.col("_last_0"))
+    extra = [] if earlier is None else [
+        reduce(lambda a, b: a & b, (F.col(f"_had_{i}") for i in range(len(feeds)))).alias("was_complete")]
+    return _aligned_rows(grid, feeds, feeds[0], size_ms, True, True, extra)
 
 
 def aligned_summary(readings: DataFrame, feeds: list[str], label_feed: str | None = None,

@@ -95,6 +95,16 @@ def last_arrival(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     )
 
 
+def accumulate(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """What a window average needs of its readings, so that later readings can be added.
+
+    Per (source, code, window): sum and count of the non-null values, and the last reading's
+    time and labels. ``align.align_accumulators`` pools them into aligned records.
+    """
+    return with_window(readings, size_ms).groupBy("source", "code", "window_start_ms").agg(
+        F.sum("value").alias("value_sum"), F.count("value").alias("value_count"), last_by_time().alias("last"))
+
+
 def split_partials(readings: DataFrame, parts: int = 3,
                    size_ms: int = WINDOW_MS) -> DataFrame:
     """Partial accumulators as split tasks would build them: part = seq mod ``parts``.

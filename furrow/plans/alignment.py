@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.time import HOUR_MS, floor_to, ms_to_timestamp, timestamp_to_ms
-from furrow.operators import align, averages, dropouts, lateness
+from furrow.functions.time import HOUR_MS, WINDOW_MS, floor_to, ms_to_timestamp, timestamp_to_ms
+from furrow.operators import align, averages, dropouts, lateness, outliers, runs
 from furrow.plans import inputs
+from furrow.session import new_run_dir
 
 PLANTER_FEEDS = ["planter_speed", "planter_crop"]
 
@@ -188,6 +189,27 @@ WITH p AS (SELECT DISTINCT * FROM window_partials), a AS (
   FROM p GROUP BY source, code, "window"."start"
 )""" + _pivot_sql(_SEVEN)
 
+# Runs of a unit's readings, at most two seconds apart, with what each sensor did in them.
+UNIT_RUN_REPORT_SQL = """
+WITH r AS (
+  SELECT r.*, c.position, CAST(floor(ts_ms / 2000) AS BIGINT) AS w
+  FROM readings r JOIN feed_catalog c ON r.source = c.feed WHERE c.position IS NOT NULL
+), p AS (
+  SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY code ORDER BY ts_ms) AS pause FROM r
+), n AS (
+  SELECT *, count(*) FILTER (WHERE pause > 2000) OVER (
+    PARTITION BY code ORDER BY ts_ms RANGE UNBOUNDED PRECEDING) AS run FROM p
+), c AS (
+  SELECT code, run, count(*) FILTER (WHERE feeds = 7) AS complete_windows
+  FROM (SELECT code, run, w, count(DISTINCT source) AS feeds FROM n GROUP BY ALL) GROUP BY ALL
+)
+SELECT n.code, epoch_ms(min(ts_ms)) AS started_at, epoch_ms(max(ts_ms)) AS ended_at, count(*) AS readings,
+       any_value(c.complete_windows) AS complete_windows,
+       list_filter([""" + ", ".join(f"'{f}'" for f in _SEVEN) + """],
+                   lambda f: NOT list_contains(list(DISTINCT source), f)) AS missing_feeds,
+       """ + ", ".join(f"avg(value) FILTER (WHERE source = '{f}') AS {f}" for f in _SEVEN) + """
+FROM n JOIN c ON n.code = c.code AND n.run = c.run GROUP BY n.code, n.run"""
+
 
 def _unit_feeds(spark: SparkSession, data_dir: str) -> list[str]:
     return inputs.catalog(spark, data_dir).unit_feeds
@@ -271,3 +293,16 @@ def lateness_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete unit-windows the live job's wall-clock lateness would drop or change."""
     feeds = _unit_feeds(spark, data_dir)
     return lateness.lateness_losses(inputs.readings(spark, data_dir), feeds)
+
+
+def unit_run_report(spark: SparkSession, data_dir: str, gap_ms: int = WINDOW_MS) -> DataFrame:
+    """Each working run of a unit: its span, complete windows, silent sensors and means."""
+    return runs.unit_runs(inputs.readings(spark, data_dir), _unit_feeds(spark, data_dir), gap_ms)
+
+
+def sensor_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the seven values of each aligned record lie from the usual, taken together."""
+    stored = f"{new_run_dir(spark, 'sensor_outliers')}/aligned"
+    sensor_alignment(spark, data_dir).write.parquet(stored)
+    scored = outliers.with_distance(spark.read.parquet(stored), _unit_feeds(spark, data_dir))
+    return scored.select("code", "window_start", "distance")

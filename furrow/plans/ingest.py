@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.time import WINDOW_MS, window_columns
-from furrow.operators import decode, lines as line_ops
+from furrow.operators import decode, lines as line_ops, runs
 from furrow.operators.averages import window_average
 from furrow.plans import inputs
 from furrow.plans.windows import WINDOW_AVERAGE_SQL
@@ -166,6 +166,24 @@ SELECT feed, epoch_ms(prev + 60000) AS silent_from, epoch_ms(b) AS silent_until,
        CAST((b - prev) / 60000 - 1 AS BIGINT) AS silent_buckets
 FROM g WHERE (b - prev) / 60000 - 1 >= 1"""
 
+# Stretches of minutes in which a unit's feed landed nothing while two others did.
+UNIT_ARRIVAL_GAPS_SQL = """
+WITH d AS (""" + DECODE_READINGS_SQL + """
+), f AS (SELECT feed FROM feed_catalog WHERE position IS NOT NULL
+), m AS (
+  SELECT code, epoch_ms(modified_at) // 60000 AS minute, list(DISTINCT source) AS present
+  FROM d JOIN f ON d.source = f.feed
+  WHERE epoch_ms(modified_at) - 500 < CAST(floor(ts_ms / 2000) AS BIGINT) * 2000 + 2000 - 1
+  GROUP BY ALL
+), s AS (
+  SELECT code, feed AS source, minute,
+         minute - row_number() OVER (PARTITION BY code, feed ORDER BY minute) AS stretch
+  FROM m CROSS JOIN f WHERE len(present) >= 2 AND NOT list_contains(present, feed)
+)
+SELECT code, source, epoch_ms(min(minute) * 60000) AS silent_from,
+       epoch_ms(max(minute) * 60000 + 60000) AS silent_until, count(*) AS minutes
+FROM s GROUP BY code, source, stretch"""
+
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid line of a known feed directory as one typed reading, tagged with its feed."""
@@ -254,3 +272,10 @@ def feed_arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, stretches of whole minutes in which nothing landed in its directory."""
     catalog = inputs.catalog(spark, data_dir)
     return line_ops.arrival_gaps(inputs.feed_lines(spark, data_dir), catalog)
+
+
+def unit_arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes in which one sensor of a unit landed nothing while its other sensors did."""
+    catalog = inputs.catalog(spark, data_dir)
+    arrived = ingest_feeds(spark, data_dir).withColumn("arrival_ms", F.unix_millis("modified_at"))
+    return runs.sensor_silences(arrived, catalog.unit_feeds)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import align, averages, decode
 from furrow.plans import inputs
-from furrow.plans.alignment import _AVERAGES_SQL, _SEVEN
+from furrow.plans.alignment import _AVERAGES_SQL, _SEVEN, ALIGNED_SUMMARY_SQL
 from furrow.session import new_run_dir
 from furrow.sinks import files
 
@@ -93,6 +93,10 @@ FROM readings"""
 EXPORT_FEEDS_SQL = ("SELECT r.source, e.line FROM readings r JOIN (" + ENCODE_READINGS_SQL
                     + ") e USING (seq) WHERE r.value IS NOT NULL")
 
+# The records loaded back from their text lines.
+LOAD_SUMMARY_LINES_SQL = ("SELECT code, window_start, data, description, ts_ms FROM ("
+                          + ALIGNED_SUMMARY_SQL + ") s")
+
 
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = inputs.catalog(spark, data_dir).unit_feeds
@@ -167,3 +171,10 @@ def export_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "export_feeds")
     files.export_feeds(inputs.readings(spark, data_dir), out, mode="overwrite")
     return files.read_lines(spark, out, ["source"]).select("source", "line")
+
+
+def load_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly text output loaded back into a typed table of aligned records."""
+    out = new_run_dir(spark, "load_summary_lines")
+    files.write_lines(files.with_hour_bucket(render_lines(spark, data_dir)), f"{out}/lines", partition_by=["bucket"])
+    return files.load_summaries(spark, f"{out}/lines", f"{out}/records").drop("bucket")

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furrow.functions.text import JOINED_TAP_PREFIX, TAP_PREFIX, render
-from furrow.functions.time import hour_bucket, timestamp_to_ms
 from furrow.functions import wire
+from furrow.functions.text import JOINED_TAP_PREFIX, TAP_PREFIX, parse_record, render
+from furrow.functions.time import WINDOW_MS, floor_to, hour_bucket, ms_to_timestamp, timestamp_to_ms
 
 
 def render_summaries(summaries: DataFrame) -> DataFrame:
@@ -21,6 +21,13 @@ def render_summaries(summaries: DataFrame) -> DataFrame:
         "line", render(F.col("code"), F.col("data"), F.col("description"), F.col("ts_ms")))
 
 
+def record_schema(feeds: list[str]) -> str:
+    """Columns of stored records: an aligned row, its text line and its hourly ``bucket``."""
+    means = "".join(f"{f} double, " for f in feeds)
+    return ("code string, window_start timestamp, window_end timestamp, " + means
+            + "description string, ts_ms bigint, line string, bucket string")
+
+
 def tap_lines(averages: DataFrame) -> DataFrame:
     """Debugging-tap lines of per-feed window averages: prefix plus one-pair record."""
     pairs = F.array(F.struct("key", "value"))
@@ -78,6 +85,25 @@ def read_lines(spark: SparkSession, path: str,
     return df.withColumnRenamed("value", "line")
 
 
+def load_summaries(spark: SparkSession, lines_dir: str, out_dir: str, mode: str = "errorifexists",
+                   size_ms: int = WINDOW_MS) -> DataFrame:
+    """Load summary lines from their hourly folders into a typed table at ``out_dir``.
+
+    One row per line: code, window_start (of the window that holds ts_ms), data, description,
+    ts_ms and the folder's ``bucket``. A line that isn't a summary record stops the load
+    before anything is published, naming the line.
+    """
+    lines = read_lines(spark, lines_dir, ["bucket"])
+    # An exploded array keeps the optimizer from parsing a line once per column.
+    parsed = lines.select("bucket", F.explode(F.array(F.coalesce(parse_record(F.col("line")), F.raise_error(
+        F.concat(F.lit("not a summary record: "), F.substring("line", 1, 200)))))).alias("_r"))
+    rows = parsed.select(
+        "_r.code", ms_to_timestamp(floor_to("_r.ts_ms", size_ms)).alias("window_start"),
+        "_r.data", "_r.description", "_r.ts_ms", "bucket")
+    replacing(rows, mode, ["bucket"]).parquet(out_dir)
+    return spark.read.schema(rows.schema).parquet(out_dir)
+
+
 def encode_readings(readings: DataFrame) -> DataFrame:
     """Readings with ``line``, their wire JSON record."""
     return readings.withColumn("line", wire.encode(

@@ -55,7 +55,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def stream_table(spark: SparkSession, path: str, schema: T.StructType,
+def stream_table(spark: SparkSession, path: str, schema: T.StructType | str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of landed Parquet files as a stream.
 

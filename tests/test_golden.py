@@ -293,3 +293,46 @@ def test_window_join_of_a_feed_with_itself(spark):
     r = align.window_join(df, "l", "l").collect()[0]
     assert [(p.key, p.value) for p in r.data] == [("k", 2.0), ("k", 2.0)]
     assert (r.description, r.ts_ms) == ("e", 5)
+
+
+def test_text_records_read_back(spark, scratch):
+    # Made-up texts with the marks that separate the parts of a record.
+    rows = [("unit_0", [("a", 1.5), ("b", float("inf"))], "x', timestamp=5}, desc='y", -5),
+            (" u\t", [("a", None)], None, 1999), ("ü", [], "", 2000), ("u", [("k", 1e-300)], "a]b, (c,d)\r", 0)]
+    summaries = spark.createDataFrame(
+        rows, "code string, data array<struct<key:string,value:double>>, description string, ts_ms bigint")
+    lines = files.render_summaries(summaries).withColumn("bucket", F.lit("h"))
+    files.write_lines(lines, f"{scratch}/lines", partition_by=["bucket"])
+    got = files.load_summaries(spark, f"{scratch}/lines", f"{scratch}/records")
+    assert sorted(map(repr, got.select(*summaries.columns).collect())) == sorted(map(repr, summaries.collect()))
+    assert {r.ts_ms: int(r.window_start.timestamp()) for r in got.collect()} == {-5: -2, 1999: 0, 2000: 2, 0: 0}
+    spark.createDataFrame([("DeviceMsg{code=1}", "h")], "line string, bucket string") \
+        .write.partitionBy("bucket").text(f"{scratch}/broken")
+    with pytest.raises(Exception, match="not a summary record"):
+        files.load_summaries(spark, f"{scratch}/broken", f"{scratch}/none")
+
+
+@pytest.mark.parametrize("tail", [",0]//", ",0]", "//", "{}", " x"])
+def test_text_after_the_object_makes_a_line_invalid(spark, tail):
+    line = '{"id":"u","desc":"d","data":[{"key":"k","value":"1"}],"timestamp":"1776000000000"}'
+    lines = spark.createDataFrame([("da/x", 1, line + tail, None), ("da/x", 2, line + " ", None)],
+                                  "path string, line_no int, line string, modified_at timestamp")
+    rows = decode.classify(lines, catalog_of(spark, ("a", "da", "k", 0))).collect()
+    assert {r.line_no: r.reason for r in rows} == {1: "not_json", 2: None}
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "100", "7"])
+def test_lines_are_numbered_over_file_splits(spark, tmp_path, split_bytes):
+    from furrow.sources import read_feed_files
+    texts = {"a/1.json": "".join(f"line {i}\n" for i in range(300)), "a/2.json": "one\r\n\n three", "b/3.json": "x\n"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        got = {(r.path, r.line_no): r.line for r in read_feed_files(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {("a/1.json", i + 1): f"line {i}" for i in range(300)}
+    assert got == want | {("a/2.json", 1): "one", ("a/2.json", 2): "", ("a/2.json", 3): " three", ("b/3.json", 1): "x"}

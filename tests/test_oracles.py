@@ -2,7 +2,7 @@
 
 import pytest
 
-from furrow.plans import alignment, backfill, ingest, output, profiles, windows
+from furrow.plans import alignment, archive, backfill, ingest, output, profiles, refresh, windows
 from tests.helpers import duck, rows_of, sql_rows
 
 CASES = [
@@ -54,6 +54,11 @@ CASES = [
     (output.joined_console_tap, output.JOINED_CONSOLE_TAP_SQL),
     (ingest.feed_arrival_gaps, ingest.FEED_ARRIVAL_GAPS_SQL),
     (ingest.quarantine_lines, ingest.QUARANTINE_LINES_SQL),
+    (ingest.unit_arrival_gaps, ingest.UNIT_ARRIVAL_GAPS_SQL),
+    (alignment.unit_run_report, alignment.UNIT_RUN_REPORT_SQL),
+    (output.load_summary_lines, output.LOAD_SUMMARY_LINES_SQL),
+    (refresh.late_file_refresh, refresh.LATE_FILE_REFRESH_SQL),
+    (archive.feed_archive, archive.FEED_ARCHIVE_SQL),
 ]
 
 
