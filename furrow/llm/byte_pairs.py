@@ -31,7 +31,6 @@ UNSURE = 8
 # Contractions, then runs of letters, digits, other characters and white space.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 _CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
-_KNOWN = 1 << 18
 
 
 class ByteEncoder:
@@ -43,10 +42,10 @@ class ByteEncoder:
         make = lambda pattern, own=ranks: tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=own, special_tokens={})
         self.texts = make(_PATTERN.format(**_CLASSES))
         self._whole = make("(?s:.+)")
-        self._known: dict[str, np.ndarray] = {}
-        self.bytes_of = [b""] * (max(ranks.values()) + 1)
+        strings = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
-            self.bytes_of[rank] = token
+            strings[rank] = token
+        self.bytes_of = pa.array(strings, pa.binary())
         # Unicode versions differ between libraries, so the classes come from the one that encodes.
         every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
         self._split = re.compile(_PATTERN.format(**{name: self._ranges(make(c, {bytes([i]): i for i in range(256)}), every)
@@ -66,17 +65,23 @@ class ByteEncoder:
 
     def piece(self, text: str, start: int, stop: int) -> np.ndarray:
         """Ids of the pre-tokens from one border to another; the text behind them counts for matching."""
-        out = []
+        known, out = {}, []
         for match in self._split.finditer(text, start):
             if match.start() >= stop:
                 break
             token = match.group()
-            if token not in self._known:
-                if len(self._known) >= _KNOWN:
-                    self._known.clear()
-                self._known[token] = np.array(self._whole.encode_ordinary(token), np.int32)
-            out.append(self._known[token])
-        return np.concatenate(out) if out else np.zeros(0, np.int32)
+            if token not in known:
+                known[token] = self._whole.encode_ordinary(token)
+            out += known[token]
+        return np.array(out, np.int32)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of the ids' strings, one after the other."""
+        ends = np.cumsum([0, *ids.value_lengths().to_pylist()])
+        tokens = self.bytes_of.take(ids.flatten())
+        _, offsets, data = tokens.buffers()
+        cuts = np.frombuffer(offsets, np.int32)[ends] if len(tokens) else np.zeros(len(ids) + 1, np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(cuts.tobytes()), data])
 
 
 @lru_cache(maxsize=1)
@@ -145,7 +150,7 @@ def encode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def ids(text: pa.Array) -> pa.Array:
-        return _lists([np.array(encoder_of(path).texts.encode_ordinary(t), np.int32) for t in text.to_pylist()])
+        return _lists([encoder_of(path).texts.encode_to_numpy(t) for t in text.to_pylist()])
 
     texts = in_small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     long = F.length("text") > CHUNK + OVERLAP
@@ -159,8 +164,7 @@ def decoded(ids: Column, ranks: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def joined(ids: pa.Array) -> pa.Array:
-        of = encoder_of(path).bytes_of
-        return pa.array([b"".join(map(of.__getitem__, row)) for row in ids.to_pylist()], pa.binary())
+        return encoder_of(path).decode(ids)
 
     return joined(ids)
 
