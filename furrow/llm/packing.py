@@ -28,8 +28,8 @@ _PIECE_DDL = ("doc_id long, start long, length long, loss_tokens long, doc_token
               "sequence_id long, offset long, ids binary")
 # Sequences that a task keeps open for further pieces.
 OPEN_SEQUENCES = 32
-# Encoded words that a task remembers.
-KNOWN_WORDS = 1_000_000
+# Encoded words that a Python worker remembers, also from one task to the next.
+KNOWN_WORDS = 600_000
 
 
 @dataclass(frozen=True)
@@ -83,11 +83,16 @@ class WordEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         out = []
         for at in range(0, len(texts), 256):
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
             runs = [t.lower().replace(b"\n", b" ").split(b" ") for t in texts[at:at + 256]]
-            self._learn(set().union(*runs).difference(self.known))
+            every = set().union(*runs)
+            new = every.difference(self.known)
+            if len(self.known) >= KNOWN_WORDS and len(new) > len(every) // 2:
+                self.known.clear()  # other texts than before
+                new = every
+            self._learn(new)
             out += [b"".join(map(self.known.__getitem__, r)) for r in runs]
+            while len(self.known) > KNOWN_WORDS:
+                self.known.popitem()  # the last ones, as common words turn up early
         return out
 
 
@@ -202,7 +207,6 @@ def _packed(path: str, end_id: int, limits: Limits, batches: Iterator[pa.RecordB
         texts = {k: v for k, v in texts.items() if k in waiting}
     packer.finish({k: v[2] for k, v in texts.items()})
     yield rows()
-    encoder.known.clear()  # the worker goes on to other work
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, limits: Limits = Limits(),
