@@ -9,8 +9,9 @@ every such pair without comparing all texts:
    common n-grams near the start of both. These prefixes are indexed: rare n-grams one by
    one, frequent ones in combinations of two, for which the prefix is extended.
 3. Classes meeting under a key are compared by a parity sketch, whose distance never
-   exceeds the true one. Each class is first checked against one partner, which joins large
-   groups of copies; then everything that still lies in different groups is checked.
+   exceeds the true one. Each class is checked against the closest partner outside its
+   group, again and again until no more groups join; this settles large groups of copies
+   with few checks. Then every pair that still lies in different groups is checked.
 
 Links are always verified on the full sets. 64-bit hashes stand for n-grams and classes.
 """
@@ -43,7 +44,7 @@ _SET = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("grams", pa.list_(pa
 _PREFIX = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("level", pa.int64()), ("need", pa.int64()),
                      ("sketch", pa.binary()), ("grams", pa.list_(pa.int64()))])
 _KEYS = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("sketch", pa.binary()), ("keys", pa.list_(pa.int64()))])
-_PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+_PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("apart", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -119,14 +120,15 @@ def _groups_at(level: int) -> int:
 def _prefixes(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         out = []
-        for r in rows.to_pylist():
-            alone = np.array(r["alone"] or [], np.int64).view(np.uint64)
-            need = rule.spare(r["n"]) + 1 - len(alone)
+        for i, (node, n, sketch) in enumerate(zip(*(rows.column(c).to_pylist() for c in ("node", "n", "sketch")))):
+            own = rows.column("alone")[i].values
+            alone = np.zeros(0, np.uint64) if own is None else own.to_numpy().view(np.uint64)
+            need = rule.spare(n) + 1 - len(alone)
             if need > 0:
-                shared = np.setdiff1d(np.array(r["grams"], np.int64).view(np.uint64), alone, assume_unique=True)
-                out += [{**r, "level": k, "need": need, "grams": shared[:need + _groups_at(k)].view(np.int64)}
-                        for k in rule.levels(r["n"])]
-        yield batch(_PREFIX, **{c: [r[c] for r in out] for c in _PREFIX.names})
+                grams = rows.column("grams")[i].values.to_numpy().view(np.uint64)
+                shared = np.setdiff1d(grams, alone, assume_unique=True).view(np.int64)
+                out += [(node, n, k, need, sketch, shared[:need + _groups_at(k)]) for k in rule.levels(n)]
+        yield batch(_PREFIX, **{c: [r[k] for r in out] for k, c in enumerate(_PREFIX.names)})
 
 
 def _hash(*parts: int) -> int:
@@ -164,37 +166,43 @@ def signature_keys(node: int, level: int, need: int, grams: list[tuple[int, int]
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        each = rows.to_pylist()
-        for r in each:
-            grams = sorted((g["gram"] % (1 << 64), g["count"]) for g in r["prefix"])
-            r["keys"] = signature_keys(r["node"], r["level"], r["need"], grams)
-        yield batch(_KEYS, **{c: [r[c] for r in each] for c in _KEYS.names})
+        keys = []
+        for i, (node, level, need) in enumerate(zip(*(rows.column(c).to_pylist() for c in ("node", "level", "need")))):
+            prefix = rows.column("prefix")[i].values
+            grams, counts = (prefix.field(c).to_numpy() for c in ("gram", "count"))
+            order = np.argsort(grams.view(np.uint64))
+            keys.append(signature_keys(node, level, need, list(zip(
+                grams.view(np.uint64)[order].tolist(), counts[order].tolist()))))
+        yield batch(_KEYS, node=rows.column("node"), n=rows.column("n"), sketch=rows.column("sketch"), keys=keys)
 
 
 def _met(rule: Rule, every: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs under one key that may be linked and lie in different groups.
+    """Pairs under one key that may be linked and lie in different groups, and how far they are apart.
 
-    Rows come ordered by key and node. ``every`` returns all pairs, otherwise each row's
-    first partner.
+    Rows come ordered by key. ``every`` returns all pairs, otherwise only the closest
+    partner of each row by the sketches.
     """
     for rows in whole_groups(batches, "key"):
         key, node, n, group = (rows.column(c).to_numpy() for c in ("key", "node", "n", "group"))
         sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(key), -1)
-        first, step = np.full(len(key), -1), 1
+        partner, least, step = np.full(len(key), -1), np.full(len(key), np.iinfo(np.int64).max), 1
         at = np.arange(len(key) - 1)
         while len(at := at[at + step < len(key)]) and len(at := at[key[at] == key[at + step]]):
-            other = at + step
-            apart = np.bitwise_count(sketch[at] ^ sketch[other]).sum(1, dtype=np.int64)
-            apart = np.maximum(apart, np.abs(n[at] - n[other]))
-            near = (apart * (100 + rule.percent) <= (100 - rule.percent) * (n[at] + n[other])) & (group[at] != group[other])
+            apart = np.bitwise_count(sketch[at] ^ sketch[at + step]).sum(1, dtype=np.int64)
+            apart = np.maximum(apart, np.abs(n[at] - n[at + step]))
+            near = (apart * (100 + rule.percent) <= (100 - rule.percent) * (n[at] + n[at + step])) & (
+                group[at] != group[at + step])
+            one, other, apart = at[near], at[near] + step, apart[near]
             if every:
-                yield batch(_PAIR, a=node[other[near]], b=node[at[near]])
+                yield batch(_PAIR, a=node[one], b=node[other], apart=apart)
             else:
-                first[other[near]] = at[near]
+                for own, its in ((one, other), (other, one)):
+                    closer = apart < least[own]
+                    partner[own[closer]], least[own[closer]] = its[closer], apart[closer]
             step += 1
         if not every:
-            found = first >= 0
-            yield batch(_PAIR, a=node[found], b=node[first[found]])
+            found = partner >= 0
+            yield batch(_PAIR, a=node[found], b=node[partner[found]], apart=least[found])
 
 
 def _signatures(docs: DataFrame, classes: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
@@ -226,9 +234,10 @@ def _links(sets: DataFrame, signatures: DataFrame, groups: DataFrame, rule: Rule
     """Verified links between classes of different ``groups``."""
     rows = signatures.join(groups.select("node", F.col("component").alias("group")), "node", "left").select(
         F.explode("keys").alias("key"), "node", "n", "sketch", F.coalesce("group", "node").alias("group"))
-    pairs = rows.repartition("key").sortWithinPartitions("key", "node").mapInArrow(
-        lambda b: _met(rule, every, b), _ddl(_PAIR))
-    pairs = pairs.distinct() if every else pairs.groupBy("a").agg(F.min("b").alias("b"))
+    pairs = rows.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _met(rule, every, b), _ddl(_PAIR))
+    if not every:
+        pairs = pairs.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("closest")).select("a", "closest.b")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     side = lambda name: sets.select(F.col("node").alias(name), F.col("grams").alias(f"of_{name}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(
@@ -247,10 +256,14 @@ def near_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     classes = saved(encoded(docs).mapInArrow(lambda b: _classes(rule, b), _ddl(_CLASS)), "ngram-classes")
     known = classes.where("doc_id IS NOT NULL AND node IS NOT NULL")
     sets, signatures = _signatures(docs, known, rule)
-    nothing = docs.sparkSession.createDataFrame([], "node long, component long")
-    links = saved(_links(sets, signatures, nothing, rule, every=False), "ngram-links")
-    rest = saved(_links(sets, signatures, components(links), rule, every=True), "ngram-links")
-    linked = components(links.unionByName(rest))
+    groups = docs.sparkSession.createDataFrame([], "node long, component long")
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    # Each round links every class with its closest partner outside its group, if that is near enough.
+    while not (new := saved(_links(sets, signatures, groups, rule, every=False), "ngram-links")).isEmpty():
+        links = links.unionByName(new)
+        groups = components(links)
+    rest = saved(_links(sets, signatures, groups, rule, every=True), "ngram-links")
+    linked = groups if rest.isEmpty() else components(links.unionByName(rest))
     nodes = known.groupBy("node").agg(F.min("doc_id").alias("first")).join(linked, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
