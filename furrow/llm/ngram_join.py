@@ -10,8 +10,8 @@ every such pair without comparing all texts:
    one, frequent ones in combinations of two, for which the prefix is extended.
 3. Classes meeting under a key are compared by a parity sketch, whose distance never
    exceeds the true one. Each class is checked against the closest partner outside its
-   group, again and again until no more groups join; this settles large groups of copies
-   with few checks. Then every pair that still lies in different groups is checked.
+   group, again and again while many groups join; this settles large groups of copies with
+   few checks. Then every pair that still lies in different groups is checked.
 
 Links are always verified on the full sets. 64-bit hashes stand for n-grams and classes.
 """
@@ -238,10 +238,11 @@ def _links(sets: DataFrame, signatures: DataFrame, groups: DataFrame, rule: Rule
     if not every:
         pairs = pairs.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("closest")).select("a", "closest.b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("grams").alias(f"of_{name}"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(
-        100 * common >= rule.percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    # Few pairs are left, so Spark can send stored ones to the sets instead of dealing out all sets.
+    ends = saved(pairs, "ngram-pairs").select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    both = ends.join(sets.select("node", "grams"), "node").groupBy("a", "b").agg(F.collect_list("grams").alias("of"))
+    common = F.size(F.array_intersect(F.col("of")[0], F.col("of")[1]))
+    return both.where(100 * common >= rule.percent * (F.size(F.col("of")[0]) + F.size(F.col("of")[1]) - common)).select("a", "b")
 
 
 def near_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -258,10 +259,16 @@ def near_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     sets, signatures = _signatures(docs, known, rule)
     groups = docs.sparkSession.createDataFrame([], "node long, component long")
     links = docs.sparkSession.createDataFrame([], "a long, b long")
-    # Each round links every class with its closest partner outside its group, if that is near enough.
-    while not (new := saved(_links(sets, signatures, groups, rule, every=False), "ngram-links")).isEmpty():
-        links = links.unionByName(new)
-        groups = components(links)
+    # Each round links every class with its closest partner outside its group, if that is near
+    # enough. Once a round adds little, the pairs left are few enough to check them all.
+    total, added = 0, 1
+    while 2 * added > total:
+        new = saved(_links(sets, signatures, groups, rule, every=False), "ngram-links")
+        added = new.count()
+        total += added
+        if added:
+            links = links.unionByName(new)
+            groups = components(links)
     rest = saved(_links(sets, signatures, groups, rule, every=True), "ngram-links")
     linked = groups if rest.isEmpty() else components(links.unionByName(rest))
     nodes = known.groupBy("node").agg(F.min("doc_id").alias("first")).join(linked, "node", "left").withColumn(
