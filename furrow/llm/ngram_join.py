@@ -9,9 +9,9 @@ every such pair without comparing all texts:
    common n-grams near the start of both. These prefixes are indexed: rare n-grams one by
    one, frequent ones in combinations of two, for which the prefix is extended.
 3. Classes meeting under a key are compared by a parity sketch, whose distance never
-   exceeds the true one. Each class is checked against the closest partner outside its
-   group, again and again while many groups join; this settles large groups of copies with
-   few checks. Then every pair that still lies in different groups is checked.
+   exceeds the true one. Each class is first checked against three partners, the closest
+   and those with the lowest and the highest number, which joins large groups of copies
+   with few checks; then every pair that still lies in different groups is checked.
 
 Links are always verified on the full sets. 64-bit hashes stand for n-grams and classes.
 """
@@ -44,7 +44,7 @@ _SET = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("grams", pa.list_(pa
 _PREFIX = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("level", pa.int64()), ("need", pa.int64()),
                      ("sketch", pa.binary()), ("grams", pa.list_(pa.int64()))])
 _KEYS = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("sketch", pa.binary()), ("keys", pa.list_(pa.int64()))])
-_PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("apart", pa.int64())])
+_PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("apart", pa.int64()), ("low", pa.int64()), ("high", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -179,13 +179,14 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _met(rule: Rule, every: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs under one key that may be linked and lie in different groups, and how far they are apart.
 
-    Rows come ordered by key. ``every`` returns all pairs, otherwise only the closest
-    partner of each row by the sketches.
+    Rows come ordered by key. ``every`` returns all pairs, otherwise one row for each class:
+    its closest partner by the sketches, and those with the lowest and the highest number.
     """
     for rows in whole_groups(batches, "key"):
         key, node, n, group = (rows.column(c).to_numpy() for c in ("key", "node", "n", "group"))
         sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(key), -1)
         partner, least, step = np.full(len(key), -1), np.full(len(key), np.iinfo(np.int64).max), 1
+        low, high = least.copy(), np.full(len(key), np.iinfo(np.int64).min)
         at = np.arange(len(key) - 1)
         while len(at := at[at + step < len(key)]) and len(at := at[key[at] == key[at + step]]):
             apart = np.bitwise_count(sketch[at] ^ sketch[at + step]).sum(1, dtype=np.int64)
@@ -194,15 +195,16 @@ def _met(rule: Rule, every: bool, batches: Iterator[pa.RecordBatch]) -> Iterator
                 group[at] != group[at + step])
             one, other, apart = at[near], at[near] + step, apart[near]
             if every:
-                yield batch(_PAIR, a=node[one], b=node[other], apart=apart)
+                yield batch(_PAIR, a=node[one], b=node[other], apart=apart, low=node[other], high=node[other])
             else:
                 for own, its in ((one, other), (other, one)):
                     closer = apart < least[own]
                     partner[own[closer]], least[own[closer]] = its[closer], apart[closer]
+                    low[own], high[own] = np.minimum(low[own], node[its]), np.maximum(high[own], node[its])
             step += 1
         if not every:
             found = partner >= 0
-            yield batch(_PAIR, a=node[found], b=node[partner[found]], apart=least[found])
+            yield batch(_PAIR, a=node[found], b=node[partner[found]], apart=least[found], low=low[found], high=high[found])
 
 
 def _signatures(docs: DataFrame, classes: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
@@ -236,7 +238,8 @@ def _links(sets: DataFrame, signatures: DataFrame, groups: DataFrame, rule: Rule
         F.explode("keys").alias("key"), "node", "n", "sketch", F.coalesce("group", "node").alias("group"))
     pairs = rows.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _met(rule, every, b), _ddl(_PAIR))
     if not every:
-        pairs = pairs.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("closest")).select("a", "closest.b")
+        pairs = pairs.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("closest"), F.min("low").alias("low"),
+                                       F.max("high").alias("high")).select("a", F.explode(F.array("closest.b", "low", "high")).alias("b"))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     # Few pairs are left, so Spark can send stored ones to the sets instead of dealing out all sets.
     ends = saved(pairs, "ngram-pairs").select("a", "b", F.explode(F.array("a", "b")).alias("node"))
@@ -257,18 +260,9 @@ def near_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     classes = saved(encoded(docs).mapInArrow(lambda b: _classes(rule, b), _ddl(_CLASS)), "ngram-classes")
     known = classes.where("doc_id IS NOT NULL AND node IS NOT NULL")
     sets, signatures = _signatures(docs, known, rule)
-    groups = docs.sparkSession.createDataFrame([], "node long, component long")
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    # Each round links every class with its closest partner outside its group, if that is near
-    # enough. Once a round adds little, the pairs left are few enough to check them all.
-    total, added = 0, 1
-    while 2 * added > total:
-        new = saved(_links(sets, signatures, groups, rule, every=False), "ngram-links")
-        added = new.count()
-        total += added
-        if added:
-            links = links.unionByName(new)
-            groups = components(links)
+    nothing = docs.sparkSession.createDataFrame([], "node long, component long")
+    links = saved(_links(sets, signatures, nothing, rule, every=False), "ngram-links")
+    groups = components(links)
     rest = saved(_links(sets, signatures, groups, rule, every=True), "ngram-links")
     linked = groups if rest.isEmpty() else components(links.unionByName(rest))
     nodes = known.groupBy("node").agg(F.min("doc_id").alias("first")).join(linked, "node", "left").withColumn(
