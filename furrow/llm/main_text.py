@@ -52,7 +52,7 @@ class Features:
         self.names = _bags([[crc32(n.encode()) for n in p] for p in paths], NAME_VECTORS[0])
         # Half of the words, so that no rare one decides alone.
         known = (lambda w: True) if forget is None else (lambda w: forget.random() < 0.5)
-        self.words = _bags([[crc32(w.encode()) for w in set(b.text.lower().split()) if known(w)] for b in each],
+        self.words = _bags([[crc32(w.encode()) for w in dict.fromkeys(b.text.lower().split()) if known(w)] for b in each],
                            WORD_VECTORS[0])
         self.numbers = np.array([numbers(b) for b in each], np.float32).reshape(len(each), 6)
         length = np.array([len(p) for p in pages], np.int64)
