@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.time import WINDOW_MS, window_columns
-from furrow.operators import decode, lines as line_ops, runs
+from furrow.operators import decode, lines as line_ops, runs, wire_format
 from furrow.operators.averages import window_average
 from furrow.plans import inputs
 from furrow.plans.windows import WINDOW_AVERAGE_SQL
@@ -279,3 +279,25 @@ def unit_arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = inputs.catalog(spark, data_dir)
     arrived = ingest_feeds(spark, data_dir).withColumn("arrival_ms", F.unix_millis("modified_at"))
     return runs.sensor_silences(arrived, catalog.unit_feeds)
+
+
+# Every field path and JSON type below the lines' objects, with line counts and times.
+WIRE_FORMAT_PROFILE_SQL = """
+WITH l AS (
+  SELECT row_number() OVER () AS id, f.feed AS source, l.line, l.modified_at
+  FROM feed_lines l JOIN feed_catalog f ON split_part(l.path, '/', 1) = f.directory
+  WHERE CASE WHEN json_valid(l.line) THEN json_type(l.line) = 'OBJECT' ELSE false END
+), t AS (
+  SELECT DISTINCT l.id, l.source, l.modified_at,
+         regexp_replace(substr(t.fullkey, 3), '\\[[0-9]+\\]', '[]', 'g') AS field,
+         CASE t.type WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+                     WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS type
+  FROM l, json_tree(l.line) t WHERE t.fullkey <> '$'
+)
+SELECT source, field, type, count(*) AS lines, min(modified_at) AS first_seen, max(modified_at) AS last_seen
+FROM t GROUP BY source, field, type"""
+
+
+def wire_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which JSON fields and types each feed's lines carry, and since when."""
+    return wire_format.wire_format(inputs.feed_lines(spark, data_dir), inputs.catalog(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.operators import lateness, profiles
+from furrow.operators import lateness, peers, profiles, stuck
 from furrow.operators.lateness import window_start_column
 from furrow.plans import inputs
 
@@ -81,6 +81,40 @@ SELECT source, code, count(*) AS readings,
          AS windows_hit
 FROM readings GROUP BY 1, 2"""
 
+_UNIT_FEEDS = "source IN (SELECT feed FROM feed_catalog WHERE position IS NOT NULL)"
+
+# Per unit sensor: its longest series of successive instants holding one value.
+STUCK_SENSORS_SQL = f"""
+WITH v AS (
+  SELECT source, code, ts_ms, CASE WHEN value = 0 THEN 0 ELSE value END AS value
+  FROM readings WHERE {_UNIT_FEEDS} AND value IS NOT NULL
+), i AS (
+  SELECT source, code, ts_ms, CASE WHEN min(value) = max(value) THEN min(value) END AS value
+  FROM v GROUP BY source, code, ts_ms
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY source, code ORDER BY ts_ms)
+            - row_number() OVER (PARTITION BY source, code, value ORDER BY ts_ms) AS run
+  FROM i
+), s AS (
+  SELECT source, code, value, count(*) AS instants, min(ts_ms) AS from_ms, max(ts_ms) AS until_ms
+  FROM n WHERE value IS NOT NULL GROUP BY source, code, value, run
+)
+SELECT source, code, value, instants, epoch_ms(from_ms) AS started_at, epoch_ms(until_ms) AS ended_at
+FROM s QUALIFY row_number() OVER (PARTITION BY source, code ORDER BY instants DESC, from_ms) = 1"""
+
+# Per unit feed, unit and hour: the mean against the median unit, in median absolute deviations.
+UNIT_PEER_COMPARISON_SQL = f"""
+WITH m AS (
+  SELECT source, code, time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, avg(value) AS mean_value
+  FROM readings WHERE {_UNIT_FEEDS} AND isfinite(value) GROUP BY ALL
+), p AS (
+  SELECT *, count(*) OVER w AS units, median(mean_value) OVER w AS peer_median
+  FROM m WINDOW w AS (PARTITION BY source, hour_start)
+), d AS (
+  SELECT *, median(abs(mean_value - peer_median)) OVER (PARTITION BY source, hour_start) AS peer_spread FROM p
+)
+SELECT *, CASE WHEN peer_spread <> 0 THEN (mean_value - peer_median) / peer_spread END AS score FROM d"""
+
 
 def approx_units_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct units and planters reporting in each UTC minute."""
@@ -142,3 +176,13 @@ def drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and unit: how many readings the wall-clock lateness rule discards."""
     return lateness.late_report(inputs.readings(spark, data_dir))
+
+
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit sensor's longest stretch of unchanged values, to find those that are stuck."""
+    return stuck.longest_unchanged(inputs.readings(spark, data_dir), inputs.catalog(spark, data_dir).unit_feeds)
+
+
+def unit_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unit sensor's hourly mean against the other units working in that hour."""
+    return peers.compare_with_peers(inputs.readings(spark, data_dir), inputs.catalog(spark, data_dir).unit_feeds)

@@ -59,6 +59,9 @@ CASES = [
     (output.load_summary_lines, output.LOAD_SUMMARY_LINES_SQL),
     (refresh.late_file_refresh, refresh.LATE_FILE_REFRESH_SQL),
     (archive.feed_archive, archive.FEED_ARCHIVE_SQL),
+    (profiles.stuck_sensors, profiles.STUCK_SENSORS_SQL),
+    (profiles.unit_peer_comparison, profiles.UNIT_PEER_COMPARISON_SQL),
+    (ingest.wire_format_profile, ingest.WIRE_FORMAT_PROFILE_SQL),
 ]
 
 
