@@ -36,6 +36,8 @@ FREQUENT = 16
 # Classes under one key that a task compares; keys that may hold more are spread in blocks.
 TOGETHER = 4000
 SKETCH_BITS = 256
+# Bits of the filter that tells which texts can have partners: 8 MB, however many there are.
+FILTER_BITS = 1 << 26
 _QUARTER = np.uint64(1 << 62)
 
 _CLASS = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int64())])
@@ -207,6 +209,21 @@ def _met(rule: Rule, every: bool, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield batch(_PAIR, a=node[found], b=node[partner[found]], apart=least[found], low=low[found], high=high[found])
 
 
+def _likely(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose doc_id isn't ``chosen``, told where they lie.
+
+    Each id sets one bit of a bitmap of fixed size, which every task gets. An id that isn't
+    chosen can share its bit with one that is, so a join with ``chosen`` must follow.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    marks = chosen.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(marks), F.bitmap_bucket_number(bit) == F.col("part")).where(
+        F.getbit(byte, (at % 8).cast("int")) == 1).drop("part", "bits")
+
+
 def _signatures(docs: DataFrame, classes: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
     """Sets of the classes that may have partners, and their keys."""
     texts = encoded(docs).where("doc_id IS NOT NULL")
@@ -218,8 +235,9 @@ def _signatures(docs: DataFrame, classes: DataFrame, rule: Rule) -> tuple[DataFr
     possible = (classes.where(F.col("n") * (100 - rule.percent) >= rule.percent).groupBy("node")
                 .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")).join(lonely, "node", "left")
                 .where(F.coalesce("alone", F.lit(0)) <= F.floor(F.col("n") * (100 - rule.percent) / 100)))
-    sets = saved(texts.join(saved(possible.select("doc_id", "node"), "ngram-possible"), "doc_id")
-                 .select("text", "node").mapInArrow(lambda b: _sets(rule, b), _ddl(_SET)), "ngram-sets")
+    possible = saved(possible.select("doc_id", "node"), "ngram-possible")
+    sets = saved(_likely(texts, possible).join(possible, "doc_id").select("text", "node")
+                 .mapInArrow(lambda b: _sets(rule, b), _ddl(_SET)), "ngram-sets")
     alone = owner(sets.select(F.explode("grams").alias("gram"), "node")).groupBy("node").agg(
         F.collect_list("gram").alias("alone"))
     prefixes = saved(sets.join(alone, "node", "left").mapInArrow(lambda b: _prefixes(rule, b), _ddl(_PREFIX)),
