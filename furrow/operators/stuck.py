@@ -29,20 +29,26 @@ def longest_unchanged(readings: DataFrame, feeds: list[str], chunk_ms: int = HOU
         F.when(F.col("_least") == F.col("_most"), F.col("_least")).alias("value"))
 
     in_chunk = Window.partitionBy(*sensor, "_chunk").orderBy("ts_ms")
-    changed = (~F.col("value").eqNullSafe(F.lag("value").over(in_chunk))).cast("int")
-    stretches = instants.withColumn("_changed", changed).withColumn("_run", F.sum("_changed").over(in_chunk)).groupBy(
-        *sensor, "_chunk", "_run").agg(F.first("value").alias("value"), F.count(F.lit(1)).alias("instants"),
-                                       F.min("ts_ms").alias("from_ms"), F.max("ts_ms").alias("until_ms"))
+    whole = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.row_number().over(in_chunk)
+    # A stretch ends where the next one starts, so only the starts are kept, in the order they have.
+    starts = instants.select(
+        *sensor, "_chunk", "value", "ts_ms", place.alias("_place"), F.lag("ts_ms").over(in_chunk).alias("_before"),
+        F.max("ts_ms").over(whole).alias("_end"), F.count(F.lit(1)).over(whole).alias("_size"),
+        (~F.col("value").eqNullSafe(F.lag("value").over(in_chunk))).alias("_changed")).where(
+        (F.col("_place") == 1) | F.col("_changed"))
+    following = F.lead("_place").over(in_chunk)
+    stretches = starts.select(
+        *sensor, "_chunk", "value", "_place", following.isNull().alias("_closes"), F.col("ts_ms").alias("from_ms"),
+        (F.coalesce(following, F.col("_size") + 1) - F.col("_place")).alias("instants"),
+        F.coalesce(F.lead("_before").over(in_chunk), "_end").alias("until_ms"))
 
     stretch, size = F.struct(*_STRETCH), F.struct("instants", -F.col("from_ms"))
-    first, last, longest = F.col("first"), F.col("last"), F.col("longest")
-    inner = (longest["from_ms"] > first["from_ms"]) & (longest["from_ms"] < last["from_ms"])
-    kept = stretches.groupBy(*sensor, "_chunk").agg(
-        F.min_by(stretch, "from_ms").alias("first"), F.max_by(stretch, "from_ms").alias("last"),
-        F.max_by(stretch, F.when(F.col("value").isNotNull(), size)).alias("longest")).select(
-        *sensor, first["from_ms"].alias("_opens"), F.explode(F.array_compact(F.array(
-            first, F.when(last["from_ms"] > first["from_ms"], last), F.when(inner, longest)))).alias("s")).select(
-        *sensor, (F.col("s.from_ms") == F.col("_opens")).alias("_opens"), "s.*")
+    of_value = F.when(F.col("value").isNotNull(), size)
+    longest = F.max(of_value).over(Window.partitionBy(*sensor, "_chunk"))
+    opens = F.col("_place") == 1
+    kept = stretches.withColumn("_longest", of_value == longest).where(
+        opens | F.col("_closes") | F.col("_longest")).select(*sensor, opens.alias("_opens"), *_STRETCH)
 
     over_time = Window.partitionBy(*sensor).orderBy("from_ms")
     goes_on = F.col("_opens") & F.col("value").eqNullSafe(F.lag("value").over(over_time))

@@ -86,3 +86,10 @@ def test_wire_format_counts_lines_of_known_feeds(spark):
     got = rows_of(wire_format.wire_format(lines, catalog_of(spark, ("a", "dir_a", "k", 0))))
     assert [(r[1:4], r[4].day, r[5].day) for r in got] == [
         (("?", "number", 1), 4, 4), (("v", "array", 2), 2, 2), (("v", "string", 1), 1, 1), (("v[]", "number", 2), 2, 2)]
+
+
+def test_stretches_are_found_in_one_sort_of_the_readings(spark):
+    # Structs are aggregated by sorting; only the few stretches left of each hour may be.
+    readings = spark.range(10).selectExpr("'a' source", "'u' code", "id ts_ms", "double(id) value")
+    plan = stuck.longest_unchanged(readings, ["a"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortAggregate") <= 2
