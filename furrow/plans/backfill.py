@@ -8,7 +8,7 @@ from furrow.operators import align, decode
 from furrow.plans import inputs
 from furrow.plans.alignment import SENSOR_ALIGNMENT_SQL
 from furrow.plans.ingest import _over_decoded
-from furrow.session import new_run_dir
+from furrow.session import OPEN_FOLDERS, new_run_dir, session_settings
 from furrow.sinks import files
 from furrow.sources.catalog import FeedCatalog
 
@@ -39,7 +39,8 @@ def run_backfill(spark: SparkSession, lines: DataFrame, catalog: FeedCatalog,
     readings, _ = decode.read_split(spark, f"{out_dir}/decoded")
     aligned = align.align(readings, feeds, with_data=True)
     records = files.with_hour_bucket(files.render_summaries(aligned)).drop("data")
-    files.replacing(files.gathered(records, ["bucket"]), mode, ["bucket"]).parquet(f"{out_dir}/records")
+    with session_settings(spark, OPEN_FOLDERS):
+        files.replacing(files.gathered(records, ["bucket"]), mode, ["bucket"]).parquet(f"{out_dir}/records")
     stored = spark.read.parquet(f"{out_dir}/records")
     files.write_lines(stored, f"{out_dir}/lines", mode=mode, partition_by=["bucket"])
     return stored

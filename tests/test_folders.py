@@ -29,7 +29,7 @@ def _backfill(spark, out):
     backfill.run_backfill(spark, _lines(spark), catalog_of(spark, ("a", "da", "k", 0)), out)
 
 
-@pytest.mark.parametrize("write", [_split, _export])
+@pytest.mark.parametrize("write", [_split, _export, _backfill])
 def test_folders_are_written_side_by_side(spark, scratch, monkeypatch, write):
     seen = []
     for name in ("parquet", "text"):
