@@ -2,8 +2,8 @@
 
 Producers land one file per record (sometimes several lines). Rows carry the same
 (path, line_no, line, modified_at) as the landed-lines table. ``path`` is relative to the
-root: ``<directory>/<file>``. Small files are read whole; files over one read split are cut
-into splits, so many tasks share a large file and none holds it.
+root: ``<directory>/<file>``. Small files are read whole; larger ones are read line by line
+and cut into splits, so many tasks share a large file and none holds it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Largest file that is read whole. Cutting a text into lines takes many times its size in memory.
+WHOLE_FILE_BYTES = 1 << 20
+
+
 def _relative(full: Column, root: str) -> Column:
     prefix = root.rstrip("/") + "/"
     return F.when(F.instr(full, prefix) > 0, F.substring_index(full, prefix, -1)) \
@@ -57,7 +61,7 @@ def _lines_of_splits(files: DataFrame, root: str) -> DataFrame | None:
     known = files.sparkSession.createDataFrame(
         offsets, "_file string, _block bigint, _first bigint, _lines bigint, _before bigint")
     place = F.col("_id") - F.col("_first")
-    return rows.join(known, ["_file", "_block"]).select(
+    return rows.join(F.broadcast(known), ["_file", "_block"], "left").select(
         _relative(F.col("_file"), root).alias("path"),
         F.when((place >= 0) & (place < F.col("_lines")), F.col("_before") + place + 1).otherwise(
             F.raise_error(F.concat(F.lit("changed while it was read: "), "_file")).cast("bigint")).alias("line_no"),
@@ -69,10 +73,10 @@ def numbered_lines(spark: SparkSession, root: str, paths: list[str]) -> DataFram
 
     Files over ``spark.sql.files.maxPartitionBytes`` are read by several tasks.
     """
-    split_bytes = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    whole = min(WHOLE_FILE_BYTES, int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()))
     size = F.col("_metadata.file_size")
-    small = _lines_of_files(spark.read.text(paths, wholetext=True).where(size <= split_bytes), root)
-    large = _lines_of_splits(spark.read.text(paths, lineSep="\n").where(size > split_bytes), root)
+    small = _lines_of_files(spark.read.text(paths, wholetext=True).where(size <= whole), root)
+    large = _lines_of_splits(spark.read.text(paths, lineSep="\n").where(size > whole), root)
     return small if large is None else small.unionByName(large)
 
 
