@@ -15,9 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from furrow.llm.texts import batch, in_small_batches, table
 
@@ -30,6 +33,8 @@ _PIECE_DDL = ("doc_id long, start long, length long, loss_tokens long, doc_token
 OPEN_SEQUENCES = 32
 # Encoded words that a Python worker remembers, also from one task to the next.
 KNOWN_WORDS = 600_000
+# Signs that are no part of the word they follow.
+MARKS = b'!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 
 
 @dataclass(frozen=True)
@@ -41,59 +46,66 @@ class Limits:
     loss_tokens: int = 4096
 
 
+class WordIds(dict):
+    """Ids of words as bytes, worked out when a word is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model, self.missed = tokenizer, tokenizer.model, 0
+        self.as_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+        self.letters = ByteLevel(add_prefix_space=False, use_regex=False)
+        # Lower-case words go straight to the model if this tokenizer only parts and maps them as expected.
+        self.direct = all(self._word(w) == self._whole(w) for w in ("seeding", "ma\u00efs", "\u00e9t\u00e9")) and all(
+            self._whole("seed" + m) == self._whole("seed") + self._whole(m) for m in (*MARKS.decode(), "!!", "&&&"))
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _word(self, word: str) -> bytes:
+        mapped = word if word.isascii() else self.letters.pre_tokenize_str(word)[0][0]
+        return b"".join([self.as_bytes[t.id] for t in self.model.tokenize(mapped)])
+
+    def __missing__(self, word: bytes) -> bytes:
+        self.missed += 1
+        text, stem = word.decode(), word.rstrip(MARKS)
+        # Latin letters in lower case are the same after any normalization.
+        if self.direct and text.isalpha() and text.islower() and max(text) < "\u0250":
+            ids = self._word(text)
+        elif self.direct and stem and stem != word and stem.decode().isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            ids = self._whole(text)
+        if len(self) < KNOWN_WORDS:  # the first ones, as common words turn up early
+            self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Token ids of texts, from a tokenizer that never joins text across white space.
 
-    Each distinct run of text between spaces is encoded once and remembered.
+    Each distinct run of text between spaces is looked up once for many texts, and remembered.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.ends[i] = token.endswith("</w>")
-        self.known: dict[bytes, bytes] = {}
-        self.marks = {ord(c): self._one(c) for c in ",."}
-
-    def _one(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, new: set[bytes]) -> None:
-        # A comma or stop after a letter is a word of its own, so only the word is new.
-        marked = [w for w in new if len(w) > 1 and w[-1] in self.marks and 97 <= w[-2] <= 122]
-        plain = (new.difference(marked) | {w[:-1] for w in marked}) - self.known.keys()
-        letters = [w for w in plain if w.decode().isalpha()]
-        for at in range(0, len(letters), 400):
-            part = letters[at:at + 400]
-            ids = np.array(self.tokenizer.encode(b" ".join(part).decode(), add_special_tokens=False).ids, "<u4")
-            stops = np.flatnonzero(self.ends[ids]) + 1
-            if len(stops) == len(part):
-                raw, cuts = ids.tobytes(), [0, *(4 * stops).tolist()]
-                self.known.update((w, raw[a:b]) for w, a, b in zip(part, cuts, cuts[1:]))
-        rest = [w for w in plain if w not in self.known]
-        for w, e in zip(rest, self.tokenizer.encode_batch([w.decode() for w in rest], add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, "<u4").tobytes()
-        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked)
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.known = WordIds(tokenizer)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        out = []
-        for at in range(0, len(texts), 256):
-            runs = [t.lower().replace(b"\n", b" ").split(b" ") for t in texts[at:at + 256]]
-            every = set().union(*runs)
-            new = every.difference(self.known)
-            if len(self.known) >= KNOWN_WORDS and len(new) > len(every) // 2:
-                self.known.clear()  # other texts than before
-                new = every
-            self._learn(new)
-            out += [b"".join(map(self.known.__getitem__, r)) for r in runs]
-            while len(self.known) > KNOWN_WORDS:
-                self.known.popitem()  # the last ones, as common words turn up early
-        return out
+        if not texts:
+            return []
+        lower = pa.array([t.lower().replace(b"\n", b" ") for t in texts], pa.large_binary())
+        runs = pc.split_pattern(lower, b" ")
+        words = runs.flatten().dictionary_encode()
+        self.known.missed = 0
+        each = pa.array([self.known[w] for w in words.dictionary.to_pylist()], pa.large_binary())
+        if len(self.known) >= KNOWN_WORDS and self.known.missed > len(each) // 2:
+            self.known.clear()  # other texts than before
+        _, ends, ids = each.take(words.indices).buffers()
+        cuts = np.frombuffer(ends, np.int64)[runs.offsets.to_numpy()].tolist()
+        return [ids[a:b].to_pybytes() if b > a else b"" for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)

@@ -2,9 +2,11 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from furrow.llm import packing
 from furrow.llm.packing import Limits, pack
 
 ODD = [None, "", " ", "\n\n", "Hello, World.", "it's what's 'twas 3.14,15 x.. ?, .", "Éa é ÀÉ. éa,  b\tc\r\nd",
@@ -51,3 +53,24 @@ def test_three_limits_with_prompts(docs_of):
 
 def test_empty_table(docs_of):
     assert pack(docs_of([])).count() == 0
+
+
+def encoder():
+    return packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_plain_words_skip_the_whole_tokenizer(monkeypatch):
+    own = encoder()
+    own.encode([b", !!"])
+    monkeypatch.setattr(own.known, "_whole", lambda word: pytest.fail(f"{word} went through every step"))
+    text = "Seeding depth, été maïs!! straße"
+    assert own.encode([text.encode()]) == encoder().encode([text.encode()])
+
+
+def test_ids_stay_right_when_the_word_memory_is_full(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 5)
+    own, texts = encoder(), [(t or "") for t in ODD]
+    for _ in range(2):
+        for text, ids in zip(texts, own.encode([t.encode() for t in texts])):
+            whole = own.known.tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(ids, "<u4").tolist() == whole
