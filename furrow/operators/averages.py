@@ -10,7 +10,9 @@ shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.time import WINDOW_MS, floor_to, ms_to_timestamp
@@ -63,16 +65,22 @@ def window_average(readings: DataFrame, size_ms: int = WINDOW_MS,
     )
 
 
-def distinct_readings(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Readings with re-deliveries removed: equal source, code, labels, value and time.
+def without_copies(df: DataFrame, group: list[str], rest: list[str]) -> DataFrame:
+    """``df`` with rows that are equal in ``group`` and ``rest`` kept once (null and NaN equal themselves).
 
-    Copies are removed on the whole reading (partially before the shuffle),
-    so even a window holding a large share of all rows is spread over tasks;
-    the average that follows aggregates partially again before its own
-    shuffle.
+    Rows are dealt out and sorted by ``group`` once, which an aggregate by ``group`` that
+    follows uses too. No task holds its rows in a hash table, and the sort can spill.
     """
-    return with_window(readings, size_ms).dropDuplicates(
-        ["source", "code", "window_start_ms", "description", "key", "value", "ts_ms"])
+    order = Window.partitionBy(*group).orderBy(*rest)
+    copy = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lag(c).over(order)) for c in rest])
+    return df.select(*group, *rest, (copy & (F.row_number().over(order) > 1)).alias("_copy")) \
+        .where(~F.col("_copy")).drop("_copy")
+
+
+def distinct_readings(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Readings with re-deliveries removed: equal source, code, labels, value and time."""
+    return without_copies(with_window(readings, size_ms), ["source", "code", "window_start_ms"],
+                          ["ts_ms", "value", "description", "key"])
 
 
 def window_average_dedup(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -135,14 +143,12 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     count; the time is the smallest partial time; labels come from the lowest
     ``part_no`` (ties to the smallest time, then description and key, null
     first), as a left-to-right merge keeps its left operand's labels.
-    Re-deliveries are removed on the whole row and the merge aggregates
-    partially before its shuffle, so no task holds a whole hot group.
+    Removing re-deliveries and merging share one shuffle and one sort.
     """
     keyed = partials.withColumn("window_start_ms", F.unix_millis(F.col("window.start"))) \
         .withColumn("window_end_ms", F.unix_millis(F.col("window.end")))
-    distinct = keyed.dropDuplicates(
-        ["source", "code", "window_start_ms", "window_end_ms", "part_no", "description", "key",
-         "value_sum", "value_count", "ts_ms"])
+    distinct = without_copies(keyed, ["source", "code", "window_start_ms"],
+                              ["part_no", "window_end_ms", "ts_ms", "value_sum", "value_count", "description", "key"])
     merged = distinct.groupBy("source", "code", "window_start_ms").agg(
         F.max("window_end_ms").alias("window_end_ms"),
         F.sum("value_sum").alias("value_sum"),
