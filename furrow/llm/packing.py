@@ -32,7 +32,7 @@ _PIECE_DDL = ("doc_id long, start long, length long, loss_tokens long, doc_token
 # Sequences that a task keeps open for further pieces.
 OPEN_SEQUENCES = 32
 # Encoded words that a Python worker remembers, also from one task to the next.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 250_000
 # Signs that are no part of the word they follow.
 MARKS = b'!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 
@@ -94,8 +94,9 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if not texts:
-            return []
+        return [ids for at in range(0, len(texts), 250) for ids in self._encode(texts[at:at + 250])]
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
         lower = pa.array([t.lower().replace(b"\n", b" ") for t in texts], pa.large_binary())
         runs = pc.split_pattern(lower, b" ")
         words = runs.flatten().dictionary_encode()
