@@ -69,6 +69,11 @@ def _measures(text: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in each], names=_COUNTS)
 
 
+# Spark may move a condition on the counts before the step that makes them, and then counts every
+# text twice, in two Python workers for each task. It never does so for nondeterministic functions.
+_measures = _measures.asNondeterministic()
+
+
 def _rate(part: str, whole: str) -> Column:
     return F.coalesce(F.col(f"m.{part}") / F.nullif(F.col(f"m.{whole}"), F.lit(0)), F.lit(0.0))
 

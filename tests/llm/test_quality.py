@@ -47,6 +47,12 @@ def test_fences_follow_the_source(spark):
     assert quality.good_documents(docs.limit(0)).count() == 0
 
 
+def test_texts_are_counted_once_when_judged(docs_of, capsys):
+    quality.good_documents(docs_of([(1, "some words")])).explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_agrees_with_quality_labels(spark, data_root):
     """Hardly any text labelled good is rejected, apart from those the fixed rules reject."""
     folder = f"{data_root}/sf0.1"
