@@ -9,9 +9,11 @@ every such pair without comparing all texts:
    common n-grams near the start of both. These prefixes are indexed: rare n-grams one by
    one, frequent ones in combinations of two, for which the prefix is extended.
 3. Classes meeting under a key are compared by a parity sketch, whose distance never
-   exceeds the true one. Each class is first checked against three partners, the closest
-   and those with the lowest and the highest number, which joins large groups of copies
-   with few checks; then every pair that still lies in different groups is checked.
+   exceeds the true one. Those that may be linked go to one *home*, named after the class
+   with the lowest number among them. Near copies meet under many keys, but these lead to
+   few homes, so their sets are dealt out a few times only.
+4. Within a home, sets are compared in full unless links already join them. Only links that
+   join two groups are returned, so a home never makes more rows than it has classes.
 
 Links are always verified on the full sets. 64-bit hashes stand for n-grams and classes.
 """
@@ -36,6 +38,8 @@ FREQUENT = 16
 # Classes under one key that a task compares; keys that may hold more are spread in blocks.
 TOGETHER = 4000
 SKETCH_BITS = 256
+# N-grams of a home's sets that a task compares with as many others; larger homes are spread in blocks.
+HOME_GRAMS = 1 << 20
 # Bits of the filter that tells which texts can have partners: 8 MB, however many there are.
 FILTER_BITS = 1 << 26
 _QUARTER = np.uint64(1 << 62)
@@ -46,7 +50,8 @@ _SET = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("grams", pa.list_(pa
 _PREFIX = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("level", pa.int64()), ("need", pa.int64()),
                      ("sketch", pa.binary()), ("grams", pa.list_(pa.int64()))])
 _KEYS = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("sketch", pa.binary()), ("keys", pa.list_(pa.int64()))])
-_PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("apart", pa.int64()), ("low", pa.int64()), ("high", pa.int64())])
+_MET = pa.schema([("lead", pa.int64()), ("node", pa.int64()), ("n", pa.int64())])
+_LINK = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,11 @@ class Rule:
         """Most n-grams of a set of ``n`` that a linked set can lack."""
         return n * (100 - self.percent) // 100
 
+    def near(self, n, other, bits) -> np.ndarray:
+        """Whether sets of ``n`` and ``other`` n-grams may be linked, given the ``bits`` in which their sketches differ."""
+        apart = np.maximum(np.bitwise_count(bits).sum(1, dtype=np.int64), np.abs(n - other))
+        return apart * (100 + self.percent) <= (100 - self.percent) * (n + other)
+
     def levels(self, n: int) -> set[int]:
         """Size levels at which a set of ``n`` meets partners; a pair's level is that of its smaller set."""
         return {(n - self.spare(n)).bit_length(), n.bit_length()}
@@ -178,35 +188,64 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch(_KEYS, node=rows.column("node"), n=rows.column("n"), sketch=rows.column("sketch"), keys=keys)
 
 
-def _met(rule: Rule, every: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs under one key that may be linked and lie in different groups, and how far they are apart.
+def _sketches(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(rows.num_rows, -1)
+
+
+def _met(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Classes that may be linked with another one under their key, and the lowest of these classes.
 
-    Rows come ordered by key. ``every`` returns all pairs, otherwise one row for each class:
-    its closest partner by the sketches, and those with the lowest and the highest number.
+    Rows come ordered by key.
     """
     for rows in whole_groups(batches, "key"):
-        key, node, n, group = (rows.column(c).to_numpy() for c in ("key", "node", "n", "group"))
-        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(key), -1)
-        partner, least, step = np.full(len(key), -1), np.full(len(key), np.iinfo(np.int64).max), 1
-        low, high = least.copy(), np.full(len(key), np.iinfo(np.int64).min)
+        key, node, n = (rows.column(c).to_numpy() for c in ("key", "node", "n"))
+        sketch, found, step = _sketches(rows), np.zeros(len(key), bool), 1
         at = np.arange(len(key) - 1)
         while len(at := at[at + step < len(key)]) and len(at := at[key[at] == key[at + step]]):
-            apart = np.bitwise_count(sketch[at] ^ sketch[at + step]).sum(1, dtype=np.int64)
-            apart = np.maximum(apart, np.abs(n[at] - n[at + step]))
-            near = (apart * (100 + rule.percent) <= (100 - rule.percent) * (n[at] + n[at + step])) & (
-                group[at] != group[at + step])
-            one, other, apart = at[near], at[near] + step, apart[near]
-            if every:
-                yield batch(_PAIR, a=node[one], b=node[other], apart=apart, low=node[other], high=node[other])
-            else:
-                for own, its in ((one, other), (other, one)):
-                    closer = apart < least[own]
-                    partner[own[closer]], least[own[closer]] = its[closer], apart[closer]
-                    low[own], high[own] = np.minimum(low[own], node[its]), np.maximum(high[own], node[its])
+            one = at[~(found[at] & found[at + step]) & (node[at] != node[at + step])]
+            one = one[rule.near(n[one], n[one + step], sketch[one] ^ sketch[one + step])]
+            found[one] = found[one + step] = True
             step += 1
-        if not every:
-            found = partner >= 0
-            yield batch(_PAIR, a=node[found], b=node[partner[found]], apart=least[found], low=low[found], high=high[found])
+        if found.any():
+            key, node, n = key[found], node[found], n[found]
+            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            lead = np.repeat(np.minimum.reduceat(node, first), np.diff(np.append(first, len(key))))
+            yield batch(_MET, lead=lead, node=node, n=n)
+
+
+def joining_links(rule: Rule, sets: list[np.ndarray], sketch: np.ndarray) -> list[tuple[int, int]]:
+    """Positions of linked sets, as many pairs as it takes to join all that links connect."""
+    n = np.array([len(s) for s in sets])
+    grams, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    numbers = np.split(numbers, np.cumsum(n)[:-1])
+    group, held, out = np.arange(len(sets)), np.zeros(len(grams), np.uint8), []
+    for one in range(len(sets) - 1):
+        near = one + 1 + np.flatnonzero(group[one + 1:] != group[one])
+        near = near[rule.near(n[one], n[near], sketch[one] ^ sketch[near])]
+        if not len(near):
+            continue
+        held[numbers[one]] = 1
+        common = np.add.reduceat(held[np.concatenate([numbers[k] for k in near])],
+                                 np.cumsum(n[near]) - n[near], dtype=np.int64)
+        held[numbers[one]] = 0
+        linked = near[100 * common >= rule.percent * (n[one] + n[near] - common)]
+        joined, first = np.unique(group[linked], return_index=True)
+        out += [(one, other) for other in linked[first].tolist()]
+        group[np.isin(group, joined)] = group[one]
+    return out
+
+
+def _joined(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within each home; rows come ordered by home."""
+    for rows in whole_groups(batches, "home"):
+        home, node, sketch = rows.column("home").to_numpy(), rows.column("node").to_numpy(), _sketches(rows)
+        sets = [s.values.to_numpy() for s in rows.column("grams")]
+        ends = np.append(np.flatnonzero(home[1:] != home[:-1]) + 1, len(home)).tolist()
+        links = [(start + a, start + b) for start, end in zip([0, *ends], ends)
+                 for a, b in joining_links(rule, sets[start:end], sketch[start:end])]
+        if links:
+            one, other = np.array(links).T
+            yield batch(_LINK, a=node[one], b=node[other])
 
 
 def _likely(texts: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -250,20 +289,21 @@ def _signatures(docs: DataFrame, classes: DataFrame, rule: Rule) -> tuple[DataFr
     return sets, saved(signed, "ngram-keys")
 
 
-def _links(sets: DataFrame, signatures: DataFrame, groups: DataFrame, rule: Rule, every: bool) -> DataFrame:
-    """Verified links between classes of different ``groups``."""
-    rows = signatures.join(groups.select("node", F.col("component").alias("group")), "node", "left").select(
-        F.explode("keys").alias("key"), "node", "n", "sketch", F.coalesce("group", "node").alias("group"))
-    pairs = rows.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _met(rule, every, b), _ddl(_PAIR))
-    if not every:
-        pairs = pairs.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("closest"), F.min("low").alias("low"),
-                                       F.max("high").alias("high")).select("a", F.explode(F.array("closest.b", "low", "high")).alias("b"))
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    # Few pairs are left, so Spark can send stored ones to the sets instead of dealing out all sets.
-    ends = saved(pairs, "ngram-pairs").select("a", "b", F.explode(F.array("a", "b")).alias("node"))
-    both = ends.join(sets.select("node", "grams"), "node").groupBy("a", "b").agg(F.collect_list("grams").alias("of"))
-    common = F.size(F.array_intersect(F.col("of")[0], F.col("of")[1]))
-    return both.where(100 * common >= rule.percent * (F.size(F.col("of")[0]) + F.size(F.col("of")[1]) - common)).select("a", "b")
+def _links(sets: DataFrame, signatures: DataFrame, rule: Rule) -> DataFrame:
+    """Verified links that join all classes which any links connect."""
+    rows = signatures.select(F.explode("keys").alias("key"), "node", "n", "sketch")
+    met = saved(rows.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _met(rule, b), _ddl(_MET))
+                .distinct(), "ngram-met")
+    blocks = met.groupBy("lead").agg(F.ceil(F.sum("n") / HOME_GRAMS).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
+    # Any two blocks of a home meet in one part of it.
+    parts = met.join(blocks, "lead").select("lead", "node", own.alias("own"), F.explode(F.when(
+        F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), own))).alias("other"))
+    homes = saved(parts.select("node", F.xxhash64("lead", F.least("own", other), F.greatest("own", other)).alias("home")),
+                  "ngram-homes")
+    return homes.join(sets.select("node", "sketch", "grams"), "node").repartition("home").sortWithinPartitions(
+        "home").mapInArrow(lambda b: _joined(rule, b), _ddl(_LINK))
 
 
 def near_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -278,11 +318,7 @@ def near_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     classes = saved(encoded(docs).mapInArrow(lambda b: _classes(rule, b), _ddl(_CLASS)), "ngram-classes")
     known = classes.where("doc_id IS NOT NULL AND node IS NOT NULL")
     sets, signatures = _signatures(docs, known, rule)
-    nothing = docs.sparkSession.createDataFrame([], "node long, component long")
-    links = saved(_links(sets, signatures, nothing, rule, every=False), "ngram-links")
-    groups = components(links)
-    rest = saved(_links(sets, signatures, groups, rule, every=True), "ngram-links")
-    linked = groups if rest.isEmpty() else components(links.unionByName(rest))
+    linked = components(saved(_links(sets, signatures, rule), "ngram-links"))
     nodes = known.groupBy("node").agg(F.min("doc_id").alias("first")).join(linked, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = nodes.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -7,6 +7,7 @@ import pytest
 from furrow.llm import ngram_join
 from furrow.llm.components import components
 from furrow.llm.ngram_join import Rule, near_copies, without_near_copies
+from furrow.llm.texts import saved
 
 
 def brute(rows, rule):
@@ -49,6 +50,7 @@ def test_groups_equal_those_of_all_pairs(docs_of, monkeypatch, rule, copies, cha
     # Small limits, so that frequent n-grams and divided groups occur.
     monkeypatch.setattr(ngram_join, "FREQUENT", 4)
     monkeypatch.setattr(ngram_join, "TOGETHER", 10)
+    monkeypatch.setattr(ngram_join, "HOME_GRAMS", 2000)
     rows = made_up_texts(3, copies, changes)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs_of(rows), rule).collect()}
     want = brute(rows, rule)
@@ -56,6 +58,29 @@ def test_groups_equal_those_of_all_pairs(docs_of, monkeypatch, rule, copies, cha
     assert len({c for _, c in want.values()}) < len(rows) - 20
 
 
+def test_close_texts_without_links_make_few_rows(docs_of, monkeypatch):
+    # Made-up texts that share most words: each has four words of its own, at places of which
+    # two texts share one at most, so that any two differ a little too much.
+    rows = []
+    for i in range(120):
+        own = [f"w{k}" for k in range(300)]
+        for k in range(4):
+            own[5 + 5 * (13 * k + (i % 13 + k * (i // 13)) % 13)] = f"x{i}"
+        rows.append((i, " ".join(own)))
+    stored = {}
+
+    def counted(df, name):
+        out = saved(df, name)
+        stored[name] = max(stored.get(name, 0), out.count())
+        return out
+
+    monkeypatch.setattr(ngram_join, "saved", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs_of(rows), Rule()).collect()}
+    assert got == brute(rows, Rule())
+    assert len({c for _, c in got.values()}) == len(rows)
+    assert max(stored.values()) < 20 * len(rows), stored
+
+
 def test_one_row_of_each_group_stays(docs_of):
     text = " ".join(f"w{k}" for k in range(80))
     docs = docs_of([(4, text), (2, text + " end"), (2, text + " end"), (2, "another"), (None, text), (None, None),
