@@ -35,6 +35,9 @@ from furrow.llm.texts import batch, saved, whole_groups
 
 # Tokens of open stretches under one anchor that one task compares. Larger groups are dealt out by window.
 GROUP_TOKENS = 1 << 20
+# Bytes of open stretches that are compared at once, anchors kept whole. Sorting and looking up
+# positions is fastest while they fit in a core's own cache.
+COMPARED_BYTES = 1 << 18
 # Windows dealt out at once, which bounds memory on long texts.
 BLOCK = 1 << 20
 
@@ -196,7 +199,7 @@ def _compared(index: Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         if single < rows.num_rows:
             stretches = chain([rows.slice(single)], batches)
             break
-    for rows in whole_groups(stretches, "anchor"):
+    for rows in whole_groups(stretches, "anchor", COMPARED_BYTES):
         # A row of the table that stands there twice is one text, not a repeat of itself.
         each = {(d, s, t): w for d, s, w, t in zip(*(rows.column(n).to_pylist() for n in (*_SPAN.names, "tokens")))}
         doc, start = (np.array([k[i] for k in each], np.int64) for i in (0, 1))

@@ -1,5 +1,7 @@
 import random
 
+import pyarrow as pa
+
 from furrow.llm import repeated_bytes, repeats
 from furrow.llm.repeated_bytes import remove_repeated_bytes
 
@@ -74,6 +76,24 @@ def test_large_groups_equal_brute_force(docs_of, monkeypatch):
         assert got == brute(dict(rows).items(), 100)
 
 
+def test_anchors_are_compared_a_few_at_a_time_and_never_parted():
+    r = random.Random(6)
+    texts = {anchor: r.randbytes(150) for anchor in range(6000)}
+    rows = [dict(anchor=anchor, doc_id=doc, start=0, windows=51, body=None, tokens=text)
+            for anchor, text in texts.items() for doc in (anchor, anchor + 6000)]
+    sizes = []
+
+    def index(tokens, windows, rank):
+        sizes.append(sum(map(len, tokens)))
+        return repeated_bytes.doubling_index(100)(tokens, windows, rank)
+
+    batches = pa.Table.from_pylist(rows, repeats._OPEN).to_batches(max_chunksize=999)
+    found = [span for spans in repeats._compared(index, iter(batches)) for span in spans.to_pylist()]
+    assert sorted(s["doc_id"] for s in found) == list(range(6000, 12000))
+    assert {(s["start"], s["windows"]) for s in found} == {(0, 51)}
+    assert sum(sizes) == 12000 * 150 and max(sizes) < 1 << 19
+
+
 def test_odd_rows(spark, docs_of):
     text = " ".join(map(str, range(100)))
     twice = docs_of([(1, text), (1, text), (None, text), (2, text + " end")])
