@@ -128,15 +128,16 @@ def sieve(texts: DataFrame, unit: Unit, name: str) -> DataFrame:
         lambda batches: _stretches(unit, batches), _ddl(_STRETCH))
     same = Window.partitionBy("key", "body").orderBy("doc_id", "start")
     group = Window.partitionBy("key")
-    here = F.struct("doc_id", "start")
-    marked = (rows.withColumn("key", F.coalesce("anchor", F.xxhash64("doc_id", "start")))
+    not_first = [F.first(c).over(same) != F.col(c) for c in ("doc_id", "start")]
+    # Rows without a body are the later copies of a batch. All others have their anchor as the key.
+    marked = (rows.withColumn("key", F.coalesce("anchor", F.xxhash64("doc_id", "start"))).drop("anchor")
               .repartition("key")
-              .withColumn("later", F.col("anchor").isNull() | (F.first(here).over(same) < here))
-              .withColumn("mixed", F.min("body").over(group) != F.max("body").over(group))
-              .withColumn("large", F.sum(F.when(~F.col("later"), F.col("windows") + unit.width - 1)).over(group)
-                          > GROUP_TOKENS))
+              .withColumn("later", F.col("body").isNull() | not_first[0] | not_first[1])
+              .withColumns({"mixed": F.min("body").over(group) != F.max("body").over(group),
+                            "large": F.sum(F.when(~F.col("later"), F.col("windows") + unit.width - 1)).over(group)
+                            > GROUP_TOKENS}))
     return saved(marked.where("later or mixed").select(
-        "doc_id", "start", "windows", F.when(~F.col("later"), F.col("anchor")).alias("anchor"), "large"), name)
+        "doc_id", "start", "windows", F.when(~F.col("later"), F.col("key")).alias("anchor"), "large"), name)
 
 
 def _single(doc: np.ndarray, start: np.ndarray, windows: np.ndarray, digests: list[bytes]) -> Iterator[pa.RecordBatch]:

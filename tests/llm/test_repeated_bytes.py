@@ -4,6 +4,7 @@ import pyarrow as pa
 
 from furrow.llm import repeated_bytes, repeats
 from furrow.llm.repeated_bytes import remove_repeated_bytes
+from furrow.llm.texts import encoded
 
 
 def brute(rows, width):
@@ -94,6 +95,13 @@ def test_anchors_are_compared_a_few_at_a_time_and_never_parted():
     assert sum(sizes) == 12000 * 150 and max(sizes) < 1 << 19
 
 
+def test_stretches_are_sorted_once(docs_of, monkeypatch):
+    monkeypatch.setattr(repeats, "saved", lambda df, name: df)
+    found = repeats.sieve(encoded(docs_of([(1, "a" * 200)])), repeated_bytes.Bytes(100), "test")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Sort ["), plan.count("Window [")) == (1, 2)
+
+
 def test_odd_rows(spark, docs_of):
     text = " ".join(map(str, range(100)))
     twice = docs_of([(1, text), (1, text), (None, text), (2, text + " end")])
